@@ -23,9 +23,10 @@ from clickpulse.operators import approx
 from clickpulse.operators.frequency import visit_ordinals as _visit_ordinals
 from clickpulse.plans import sessions
 from clickpulse.plans.normalize import flat_params, normalize, normalized_events as _normalized_events
-from clickpulse.reports import (HISTORICAL, LIVE, MINUTE_REPORTS, ORDER, PERIOD_REPORTS, ReportArgs,
-                                build_report, live_report)
+from clickpulse.reports import (HISTORICAL, LIVE, MINUTE_REPORTS, PERIOD_REPORTS, ReportArgs, build_report,
+                                live_report, order_of)
 from clickpulse.requests import validate_requests, validated_arguments
+from clickpulse.defaults import DEFAULT_END, DEFAULT_LIVE_DAY, DEFAULT_MINUTES, DEFAULT_PERIOD, DEFAULT_START
 from clickpulse.settings import DEFAULT_SETTINGS, Settings
 from clickpulse.sources import publish
 from clickpulse.sources.export import read_events, read_report_requests, scan_day, scan_range
@@ -37,11 +38,6 @@ WEB_EVENTS = "web_events.parquet"
 LIVE_EVENTS = "live_events.parquet"
 REPORT_REQUESTS = "report_requests.parquet"
 
-DEFAULT_START = "20261101"
-DEFAULT_END = "20270109"
-DEFAULT_PERIOD = "%F"
-DEFAULT_LIVE_DAY = "20270110"
-DEFAULT_MINUTES = 30
 
 # Concurrent report jobs when a batch of reports runs together.
 PARALLEL_REPORTS = 8
@@ -73,13 +69,13 @@ def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, f"{data_dir.rstrip('/')}/{LIVE_EVENTS}")
 
 
-def published(spark: SparkSession, name: str, df: DataFrame, order_of: str | None = None,
+def published(spark: SparkSession, name: str, df: DataFrame, report: str | None = None,
               root: str | None = None) -> DataFrame:
-    """Replace table ``name`` with ``df`` and return the published rows."""
+    """Replace table ``name`` with ``df`` and return the published rows, in the report's order."""
     root = root or table_root(spark)
     publish.publish_parquet(df, root, name)
     out = publish.read_published(spark, root, name)
-    order = ORDER.get(order_of or name)
+    order = order_of(report or name)
     return out.orderBy(*order) if order else out
 
 
@@ -89,14 +85,14 @@ def run_historical(spark: SparkSession, data_dir: str, report: str, args: Report
                    table: str | None = None, settings: Settings = DEFAULT_SETTINGS,
                    events: DataFrame | None = None) -> DataFrame:
     scan = scan_range(events if events is not None else web_events(spark, data_dir), args.start, args.end)
-    return published(spark, table or report, build_report(report, scan, args, settings), order_of=report)
+    return published(spark, table or report, build_report(report, scan, args, settings), report=report)
 
 
 def run_live(spark: SparkSession, data_dir: str, report: str, args: ReportArgs,
              table: str | None = None, settings: Settings = DEFAULT_SETTINGS,
              events: DataFrame | None = None) -> DataFrame:
     scan = scan_day(events if events is not None else live_events(spark, data_dir), args.day)
-    return published(spark, table or report, build_report(report, scan, args, settings), order_of=report)
+    return published(spark, table or report, build_report(report, scan, args, settings), report=report)
 
 
 def _historical_job(report: str, corrected: bool = False):
@@ -396,7 +392,7 @@ def _live_stream_job(report: str):
         # checkpoint even when the stream had nothing new to read.
         probe = normalize(scan_day(live_events(spark, data_dir), day), settings)
         return published(spark, name, merge_partials(spark, spec, partials, spec.partial(probe).schema),
-                         order_of=report)
+                         report=report)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = f"Maintain the {report} report from the intraday export read as a stream."

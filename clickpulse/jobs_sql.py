@@ -1,0 +1,33 @@
+"""DuckDB statements of the report batches: the row count of every report."""
+
+from clickpulse.operators import audience_sql as a
+from clickpulse.operators import frequency_sql as f
+from clickpulse.operators import live_sql as lv
+from clickpulse.operators import profile_sql as p
+from clickpulse.operators import traffic_sql as t
+
+
+def _counts(statements: dict[str, str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS report, (SELECT COUNT(*) FROM ({sql})) AS rows"
+                              for name, sql in statements.items())
+
+
+HISTORICAL_REPORT_SUITE_SQL = _counts({
+    **{f"{fam}_period": getattr(a, f"{fam.upper()}_PERIOD_SQL") for fam in
+       ("visitor", "browser", "device", "os", "channel", "search", "region", "loyalty", "page")},
+    **{f"{fam}_range": getattr(a, f"{fam.upper()}_RANGE_SQL") for fam in
+       ("visitor", "browser", "device", "os", "channel", "search", "region", "loyalty", "page")},
+    "weekday_profile": p.WEEKDAY_PROFILE_SQL,
+    "hour_profile": p.HOUR_PROFILE_SQL,
+    **{f"{fam}_traffic": getattr(t, f"{fam.upper()}_TRAFFIC_SQL") for fam in
+       ("visitor", "browser", "device", "os", "channel", "search", "region", "loyalty", "page", "weekday", "hour")},
+    "visit_frequency": f.VISIT_FREQUENCY_SQL,
+})
+
+LIVE_REPORT_REFRESH_SQL = _counts({
+    "live_dashboard": lv.LIVE_DASHBOARD_SQL,
+    "live_sessions": lv.LIVE_SESSIONS_SQL,
+    "live_devices": lv.LIVE_DEVICES_SQL,
+    "live_regions": lv.LIVE_REGIONS_SQL,
+    "live_visitors": lv.LIVE_VISITORS_SQL,
+})

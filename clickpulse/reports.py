@@ -175,18 +175,23 @@ REPORTS = {**HISTORICAL, **LIVE}
 PERIOD_REPORTS = tuple(n for n in HISTORICAL if n.endswith("_period")) + ("visit_frequency",)
 MINUTE_REPORTS = ("live_sessions", "live_devices", "live_regions", "live_visitors")
 
-# Published order of the reports that have one.
-ORDER: dict[str, list[Column]] = {
-    "page_range": [F.desc("AU")],
-    "visit_frequency": [F.asc("fromTIME"), F.asc("visit_count")],
-    "live_dashboard": [F.desc("fromTIME")],
-    "live_sessions": [F.desc("fromTIME"), F.desc("SESSIONS")],
-    "live_devices": [F.desc("fromTIME"), F.desc("AU")],
-    "live_regions": [F.desc("fromTIME"), F.desc("AU")],
-    "live_visitors": [F.desc("fromTIME"), F.asc("newVSreturn")],
+# Published order of the reports that have one: (column, descending).
+ORDER: dict[str, list[tuple[str, bool]]] = {
+    "page_range": [("AU", True)],
+    "visit_frequency": [("fromTIME", False), ("visit_count", False)],
+    "live_dashboard": [("fromTIME", True)],
+    "live_sessions": [("fromTIME", True), ("SESSIONS", True)],
+    "live_devices": [("fromTIME", True), ("AU", True)],
+    "live_regions": [("fromTIME", True), ("AU", True)],
+    "live_visitors": [("fromTIME", True), ("newVSreturn", False)],
 }
 
 
+def order_of(name: str) -> list[Column]:
+    """Sort columns of the report's published order (empty when it has none)."""
+    return [F.desc(c) if desc else F.asc(c) for c, desc in ORDER.get(name, [])]
+
+
 def build_report(name: str, scan: DataFrame, args: ReportArgs,
                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The report ``name`` over ``scan`` (export rows of the requested shards)."""
