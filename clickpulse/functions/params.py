@@ -3,8 +3,12 @@
 The bag is an array of (key, value{string_value, int_value}) structs, not a
 map: keys may repeat and entries arrive in any order.  A lookup takes the
 first entry with the key, and is NULL when the key is missing or the bag is
-NULL or empty.  Everything stays inside higher-order array functions, so no
-row ever fans out.
+NULL or empty.
+
+Lookups find the first position of the key in ``event_params.key`` (an
+array of the keys) and index the bag there.  Both steps are ordinary
+expressions that stay inside whole-stage code generation, unlike lambda
+``filter`` calls, and no row ever fans out.
 """
 
 from __future__ import annotations
@@ -13,6 +17,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def keys_of(params: Column) -> Column:
+    """The array of keys of the bag, in order."""
+    return params.getField("key")
+
+
 def entries(params: Column, key: str) -> Column:
     """All entries of ``params`` whose key equals ``key``, in array order."""
     return F.filter(params, lambda p: p["key"] == F.lit(key))
@@ -20,7 +29,8 @@ def entries(params: Column, key: str) -> Column:
 
 def first_value(params: Column, key: str) -> Column:
     """The value struct of the first entry with ``key`` (NULL if none)."""
-    return F.get(entries(params, key), 0)["value"]
+    position = F.array_position(keys_of(params), F.lit(key))
+    return F.get(params, (position - F.lit(1)).cast("int"))["value"]
 
 
 def int_param(params: Column, key: str) -> Column:
@@ -33,7 +43,8 @@ def str_param(params: Column, key: str) -> Column:
 
 def count_entries(params: Column, key: str) -> Column:
     """Number of entries with ``key``; 0 for a NULL or empty bag."""
-    return F.coalesce(F.size(entries(params, key)), F.lit(0))
+    keys = keys_of(params)
+    return F.coalesce(F.size(keys) - F.size(F.array_remove(keys, F.lit(key))), F.lit(0))
 
 
 def has_entries(params: Column) -> Column:

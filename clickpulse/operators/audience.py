@@ -35,22 +35,25 @@ def session_duration(span_us: Column, sessions: Column) -> Column:
 def audience_groups(rows: DataFrame, groups: list[Column], pseudo_session: bool) -> DataFrame:
     """Per-group AU, SESSION_AVG_DUR and first/last local time (``_first``, ``_last``).
 
-    ``rows`` carries ``local_us``, ``session_key`` and ``active_user``;
+    ``rows`` carries ``local_us``, ``session_key``, ``user_pseudo_id`` and ``active_user``;
     ``groups`` are aliased grouping expressions over those rows.
     """
-    keyed = rows.select(*groups, "local_us", "session_key", "active_user")
+    keyed = rows.select(*groups, "local_us", "session_key", "user_pseudo_id",
+                        F.col("active_user").isNotNull().alias("_active"))
     gnames = keyed.columns[: len(groups)]
-    # Rows without a session key are split by active user only so level 2
-    # can still count their users; their span is rebuilt from min/max.
-    nk_user = F.when(F.col("session_key").isNull(), F.col("active_user")).alias("_nk_user")
-    level1 = keyed.groupBy(*gnames, "session_key", nk_user).agg(
+    # A session key fixes its user, so grouping by the user as well never
+    # splits a session; rows without a key are split by user and activity
+    # so level 2 can still count their active users.  Only fixed-width
+    # aggregation buffers, so both levels run as hash aggregates.
+    nk_active = F.when(F.col("session_key").isNull(), F.col("_active")).alias("_nk_active")
+    level1 = keyed.groupBy(*gnames, "session_key", "user_pseudo_id", nk_active).agg(
         F.min("local_us").alias("_first"),
         F.max("local_us").alias("_last"),
-        F.max("active_user").alias("_au"),
+        F.max("_active").alias("_any_active"),
     )
     has_key = F.col("session_key").isNotNull()
     level2 = level1.groupBy(*gnames).agg(
-        F.countDistinct("_au").alias("AU"),
+        F.countDistinct(F.when(F.col("_any_active"), F.col("user_pseudo_id"))).alias("AU"),
         F.sum(F.when(has_key, F.col("_last") - F.col("_first"))).alias("_span"),
         F.count("session_key").alias("_sessions"),
         F.min(F.when(~has_key, F.col("_first"))).alias("_nk_first"),
