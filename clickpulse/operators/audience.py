@@ -64,7 +64,8 @@ def audience_groups(rows: DataFrame, groups: list[Column], pseudo_session: bool)
     span = F.coalesce(F.col("_span"), F.lit(0))
     if pseudo_session:
         span = span + F.coalesce(F.col("_nk_last") - F.col("_nk_first"), F.lit(0))
-    return level2.select(
+    # A global aggregate yields one row even over no input; it has no time.
+    return level2.where(F.col("_first").isNotNull()).select(
         *gnames, "AU", session_duration(span, F.col("_sessions")).alias("SESSION_AVG_DUR"),
         "_first", "_last",
     )

@@ -38,9 +38,10 @@ def session_key(user: F.Column, session_id: F.Column) -> F.Column:
 def normalize(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Flatten raw export rows into report fields (one output row per input row)."""
     p = F.col("event_params")
+    keys = params.keys_of(p)
     lus = clock.local_us(F.col("event_timestamp"), settings.offset_us)
-    sid = params.int_param(p, "ga_session_id")
-    page_location = params.str_param(p, "page_location")
+    sid = params.int_param(p, "ga_session_id", keys)
+    page_location = params.str_param(p, "page_location", keys)
     base = events.select(
         "shard_date",
         "event_date",
@@ -50,12 +51,12 @@ def normalize(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
         "user_pseudo_id",
         F.when(F.col("is_active_user"), F.col("user_pseudo_id")).alias("active_user"),
         sid.alias("ga_session_id"),
-        params.int_param(p, "ga_session_number").alias("ga_session_number"),
+        params.int_param(p, "ga_session_number", keys).alias("ga_session_number"),
         session_key(F.col("user_pseudo_id"), sid).alias("session_key"),
-        F.coalesce(params.str_param(p, "session_engaged") == F.lit("1"), F.lit(False)).alias("engaged"),
+        F.coalesce(params.str_param(p, "session_engaged", keys) == F.lit("1"), F.lit(False)).alias("engaged"),
         page_location.alias("page_location"),
         text.page_of(page_location).alias("page"),
-        F.when(F.col("event_name") == F.lit("page_view"), params.count_entries(p, "page_location"))
+        F.when(F.col("event_name") == F.lit("page_view"), params.count_entries(p, "page_location", keys))
         .otherwise(F.lit(0)).cast("long").alias("page_view_hits"),
         *[F.col(path).alias(name) for name, path in DIMENSIONS.items()],
         params.has_entries(p).alias("has_params"),
