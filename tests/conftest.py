@@ -17,6 +17,7 @@ def spark(scratch):
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.sql.maxMetadataStringLength", "10000")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
