@@ -153,6 +153,9 @@ page_traffic = _historical_job("page_traffic")
 weekday_traffic = _historical_job("weekday_traffic")
 hour_traffic = _historical_job("hour_traffic")
 visit_frequency = _historical_job("visit_frequency")
+visitor_period_corrected = _historical_job("visitor_period", corrected=True)
+visitor_range_corrected = _historical_job("visitor_range", corrected=True)
+visitor_traffic_corrected = _historical_job("visitor_traffic", corrected=True)
 browser_period_corrected = _historical_job("browser_period", corrected=True)
 browser_range_corrected = _historical_job("browser_range", corrected=True)
 weekday_profile_corrected = _historical_job("weekday_profile", corrected=True)
@@ -236,8 +239,8 @@ def report_reconciliation(spark: SparkSession, data_dir: str, start: str = DEFAU
             F.coalesce(F.sum("PAGE_VIEW"), F.lit(0)).cast("long").alias("page_view_total")) \
             .select(F.lit(name).alias("report"), "page_view_total")
         totals = t if totals is None else totals.unionByName(t)
-    reference = totals.where(F.col("report") == F.lit("visitor_traffic")).select("page_view_total").scalar()
-    return totals.select("report", "page_view_total", (F.col("page_view_total") == reference).alias("agrees"))
+    site_total = totals.where(F.col("report") == F.lit("visitor_traffic")).select("page_view_total").scalar()
+    return totals.select("report", "page_view_total", (F.col("page_view_total") == site_total).alias("agrees"))
 
 
 # ---------------------------------------------------------------- publishing and batches

@@ -47,7 +47,7 @@ def visit_frequency(norm: DataFrame, period: str = "%F", corrected: bool = False
     groups: each takes its largest ordinal, counts 1 towards AU when its user
     value is non-NULL, and contributes its page views, distinct started keys
     and distinct credited keys (phantom included).  So AU counts
-    (time, user) pairs, as the reference did.
+    (time, user) pairs, as the established report always has.
 
     Corrected mode ranks days per ``user_pseudo_id`` (active or not), scans
     parameterless rows, drops the phantom and counts true distinct users and

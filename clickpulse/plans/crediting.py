@@ -5,10 +5,11 @@ values of its earliest engaged event (``session_engaged`` = '1' and a
 session key).  Ties at one microsecond go to the smaller dimension values,
 NULL first.
 
-The reference's ranking also numbers all *other* rows as one partition, so
-the earliest of those rows credits its own key too: one "phantom" engaged
-session per run (ties: smaller key, then smaller dimension values, NULL
-first).  ``phantom=False`` leaves it out.
+The established report definition ranks all *other* rows as one partition
+too, so the earliest of those rows credits its own key: one "phantom"
+engaged session per run (ties: smaller key, then smaller dimension values,
+NULL first).  The default mode keeps it for continuity of published
+numbers; ``phantom=False`` leaves it out.
 
 Plan: a ``min(struct(time, dims...))`` aggregation per session key instead
 of a window, so each map task pre-aggregates (a day-long session of one

@@ -88,13 +88,27 @@ def _prepared(scan: DataFrame, settings: Settings, keep, extra: dict[str, Column
     return norm
 
 
+# Corrected per-period reports label each row at its period's own grain.
+CORRECTED_PERIOD_GRAIN = {"%F": "day", "%F%H": "hour"}
+
+
+def _grain(default: str, args: ReportArgs, with_period: bool) -> str:
+    if not (args.corrected and with_period):
+        return default
+    if args.period not in CORRECTED_PERIOD_GRAIN:
+        raise ValueError(f"corrected per-period reports take %F or %F%H, not {args.period!r}")
+    return CORRECTED_PERIOD_GRAIN[args.period]
+
+
 def _audience_builder(family: str, with_period: bool):
     def build(scan: DataFrame, args: ReportArgs, settings: Settings) -> DataFrame:
         if family == "loyalty":
             col, label = ("newVSreturn", "Return") if with_period else ("newVsReturning", "Returning")
             norm = _prepared(scan, settings, None, {col: _segment(label)()})
-            return aud.audience(norm, [col], "hour", args.period if with_period else None, args.corrected)
+            return aud.audience(norm, [col], _grain("hour", args, with_period),
+                                args.period if with_period else None, args.corrected)
         dims, grain, keep = _AUDIENCE[family]
+        grain = _grain(grain, args, with_period)
         norm = _prepared(scan, settings, keep)
         out = aud.audience(norm, dims, grain, args.period if with_period else None, args.corrected)
         if family == "page" and not with_period:
