@@ -40,7 +40,7 @@ REPORT_REQUESTS = "report_requests.parquet"
 
 
 # Concurrent report jobs when a batch of reports runs together.
-PARALLEL_REPORTS = 8
+PARALLEL_REPORTS = 16
 
 
 # ---------------------------------------------------------------- locations

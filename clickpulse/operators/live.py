@@ -4,8 +4,7 @@ Buckets start at local epoch time floored to N minutes (or the calendar
 hour for the dashboard); ``toTIME`` is exclusive for N-minute buckets and
 ``HH59`` for hours.  The newest bucket that has rows is withheld as still
 open, even if it ended long ago, so one bucket of data gives no rows.  That
-step runs on the aggregated buckets through a scalar subquery, never as a
-global window over raw events.  Live ``AU`` counts distinct non-NULL user
+step runs on the aggregated buckets (a day's worth), never over raw events.  Live ``AU`` counts distinct non-NULL user
 ids whatever ``is_active_user`` says.
 
 Each report is split into ``partial`` - an aggregation to (bucket, value,
@@ -21,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions import clock, text
@@ -53,9 +52,14 @@ def bucket_labels(minutes: int | str) -> tuple[Column, Column]:
 
 
 def closed_buckets(agg: DataFrame) -> DataFrame:
-    """Drop the newest bucket present in ``agg`` (an aggregate keyed by ``_bucket``)."""
-    newest = agg.select(F.max("_bucket")).scalar()
-    return agg.where(F.col("_bucket") < newest)
+    """Drop the newest bucket present in ``agg`` (an aggregate keyed by ``_bucket``).
+
+    ``agg`` holds one row per bucket and value of the day (at most 1440
+    buckets times the values), so the newest bucket is found with a window
+    over the aggregate itself; the events are scanned and shuffled once.
+    """
+    newest = F.max("_bucket").over(Window.partitionBy())
+    return agg.withColumn("_newest", newest).where(F.col("_bucket") < F.col("_newest")).drop("_newest")
 
 
 @dataclass(frozen=True)
@@ -109,11 +113,10 @@ def sessions_report(minutes: int = 30) -> LiveReport:
     check_minutes(minutes)
 
     def partial(norm: DataFrame) -> DataFrame:
-        rows = _scanned(norm).where(F.col("event_name") == F.lit("session_start")) \
-            .where(F.col("session_key").isNotNull()).select(bucket_start(minutes), "session_key")
-        # Every scanned row marks its bucket as having data, started or not.
-        seen = _scanned(norm).select(bucket_start(minutes), F.lit(None).cast("string").alias("session_key"))
-        return rows.unionByName(seen).distinct()
+        # Rows other than session starts keep a NULL key: they mark their
+        # bucket as having data without adding a session.
+        started = F.when(F.col("event_name") == F.lit("session_start"), F.col("session_key"))
+        return _scanned(norm).select(bucket_start(minutes), started.alias("session_key")).distinct()
 
     def final(parts: DataFrame) -> DataFrame:
         agg = parts.groupBy("_bucket").agg(F.countDistinct("session_key").alias("SESSIONS"))

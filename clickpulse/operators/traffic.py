@@ -9,19 +9,18 @@ Per group of dimension values and local time unit (day or calendar hour):
 
 NULL dimension values are groups of their own and all-zero groups stay.
 
-Plan: the credit markers are unioned with the event rows and everything is
-aggregated in two levels, by (group, session key) and then by group, so the
-three metrics come from one shuffle of the events with map-side combine and
-no ``Expand`` of the rows for several distinct counts.
+Plan: one scan and one level-1 aggregation by (group, session key) with
+map-side combine; crediting and the final counts work on those session-level
+rows, so the events are read and shuffled once and no ``Expand`` multiplies
+them for several distinct counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions import clock, params, periods, text
-from clickpulse.plans.crediting import credited_events
 from clickpulse.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -42,23 +41,47 @@ def unit_bounds(grain: str, unit: Column) -> tuple[Column, Column]:
 
 
 def traffic_counts(rows: DataFrame, attrs: list[str], phantom: bool) -> DataFrame:
-    """PAGE_VIEW, SESSIONS, ENGAGED_SESSIONS per ``attrs`` of the event rows."""
-    markers = credited_events(rows, attrs, phantom=phantom)
-    events = rows.select(*attrs, "session_key", "page_view_hits",
-                         (F.col("event_name") == F.lit("session_start")).alias("_started"),
-                         F.lit(False).alias("_credited"))
-    credits = markers.select(*attrs, "session_key", F.lit(0).cast("long").alias("page_view_hits"),
-                             F.lit(False).alias("_started"), F.lit(True).alias("_credited"))
-    per_session = events.unionByName(credits).groupBy(*attrs, "session_key").agg(
+    """PAGE_VIEW, SESSIONS, ENGAGED_SESSIONS per ``attrs`` of the event rows.
+
+    One scan feeds one level-1 aggregate per (group, session key).  The
+    engaged credit is read off those rows with a window per session key (a
+    session has one row per group it touches; keyless rows are one row per
+    group), and the extra credit is a scalar subquery over the same rows.
+    """
+    engaged_keyed = F.col("engaged") & F.col("session_key").isNotNull()
+    level1 = rows.groupBy(*attrs, "session_key").agg(
         F.sum("page_view_hits").alias("_pv"),
-        F.max("_started").alias("_started"),
-        F.max("_credited").alias("_credited"),
+        F.max(F.col("event_name") == F.lit("session_start")).alias("_started"),
+        F.min(F.when(engaged_keyed, F.col("local_us"))).alias("_eng"),
+        F.min(F.when(~engaged_keyed, F.col("local_us"))).alias("_oth"),
     )
+    return count_credits(level1, attrs, phantom)
+
+
+def count_credits(level1: DataFrame, attrs: list[str], phantom: bool) -> DataFrame:
+    """Final traffic counts from level-1 rows (``attrs``, key, _pv, _started, _eng, _oth)."""
     has_key = F.col("session_key").isNotNull()
-    return per_session.groupBy(*attrs).agg(
+    cols = [*attrs, "session_key", "_pv", "_started", "_eng", "_oth"]
+    # Earliest engaged event of each session; ties go to smaller attribute
+    # values, NULL first (struct ordering).
+    by_key = Window.partitionBy("session_key")
+    target = F.struct("_eng", *attrs)
+    first = F.min(F.when(F.col("_eng").isNotNull(), target)).over(by_key)
+    credited = has_key & F.col("_eng").isNotNull() & (target == first)
+    if phantom:
+        # The earliest other row overall (ties: smaller key, then attributes).
+        # The struct carries every level-1 column so both uses of level1
+        # prune to the same plan and share one shuffle.
+        other = F.struct("_oth", "session_key", *attrs, "_pv", "_started", "_eng")
+        ghost = level1.where(F.col("_oth").isNotNull()).select(F.min(other)).scalar()
+        credited = credited | (has_key & F.col("_oth").isNotNull() & (other == ghost))
+    else:
+        level1 = level1.select(*cols)
+    marked = level1.select(*cols, credited.alias("_credited"))
+    return marked.groupBy(*attrs).agg(
         F.sum("_pv").alias("PAGE_VIEW"),
         F.count_if(F.col("_started") & has_key).alias("SESSIONS"),
-        F.count_if(F.col("_credited") & has_key).alias("ENGAGED_SESSIONS"),
+        F.count_if(F.col("_credited")).alias("ENGAGED_SESSIONS"),
     )
 
 

@@ -29,17 +29,20 @@ def test_historical_plans(web, name):
     assert f"GreaterThanOrEqual(shard_date,{START})" in pushed and f"LessThanOrEqual(shard_date,{END})" in pushed
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    # No window ever runs over raw events; the only window ranks (user, date) pairs.
-    if "Window" in plan:
-        assert name.startswith("visit_frequency")
+    # Windows only run partitioned (per session or per user), never globally.
+    assert "windowspecdefinition(specifiedwindowframe" not in plan
+    # One scan (and one reused in a subquery) per report; visit frequency
+    # reads the rows in four independently pruned branches.
+    assert plan.count("FileScan parquet") <= (4 if name.startswith("visit_frequency") else 2)
 
 
 @pytest.mark.parametrize("name", sorted(LIVE))
-def test_live_plans_rank_no_raw_rows(spark, data_root, name):
+def test_live_plans_scan_once(spark, data_root, name):
     live = read_events(spark, f"{data_root}/sf0.001/live_events.parquet")
     plan = _plan(build_report(name, scan_day(live, "20270110"), ReportArgs(day="20270110")))
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
-    assert "Window" not in plan and "EqualTo(shard_date,20270110)" in pushed
+    assert "EqualTo(shard_date,20270110)" in pushed
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_scan_reads_only_needed_leaves(web):
