@@ -385,7 +385,10 @@ def _live_stream_job(report: str):
             minutes: int = DEFAULT_MINUTES, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
         source = f"{data_dir.rstrip('/')}/{LIVE_EVENTS}"
         spec = live_report(report, ReportArgs(day=day, minutes=minutes), settings)
-        tag = _tag(source, day, minutes)
+        schema = spec.partial(normalize(scan_day(live_events(spark, data_dir), day), settings)).schema
+        # Progress and partials belong to one source, day, width and partial
+        # layout, so a changed layout never merges with older partials.
+        tag = _tag(source, day, minutes, settings, schema.json())
         root = table_root(spark)
         partials = f"{root}/{name}_partials_{tag}"
         query = start_live_stream(spark, source, spec, day, root, name,
@@ -393,9 +396,7 @@ def _live_stream_job(report: str):
         query.awaitTermination()
         # Re-merge from this source's partials so the table matches this
         # checkpoint even when the stream had nothing new to read.
-        probe = normalize(scan_day(live_events(spark, data_dir), day), settings)
-        return published(spark, name, merge_partials(spark, spec, partials, spec.partial(probe).schema),
-                         report=report)
+        return published(spark, name, merge_partials(spark, spec, partials, schema), report=report)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = f"Maintain the {report} report from the intraday export read as a stream."
