@@ -4,8 +4,10 @@ Per group of dimension values and local time unit (day or calendar hour):
 
 * ``PAGE_VIEW`` - ``page_location`` entries on events named exactly ``page_view``.
 * ``SESSIONS`` - distinct session keys of ``session_start`` events.
-* ``ENGAGED_SESSIONS`` - distinct session keys credited to the group's events
-  (see :mod:`clickpulse.plans.crediting`).
+* ``ENGAGED_SESSIONS`` - distinct session keys credited to the group's events:
+  each engaged session once, at its earliest engaged event, plus (default
+  mode) the earliest of all other events with its own key, as described in
+  :mod:`clickpulse.plans.crediting`.
 
 NULL dimension values are groups of their own and all-zero groups stay.
 
@@ -59,7 +61,11 @@ def traffic_counts(rows: DataFrame, attrs: list[str], phantom: bool) -> DataFram
 
 
 def count_credits(level1: DataFrame, attrs: list[str], phantom: bool) -> DataFrame:
-    """Final traffic counts from level-1 rows (``attrs``, key, _pv, _started, _eng, _oth)."""
+    """Final traffic counts from level-1 rows (``attrs``, key, _pv, _started, _eng, _oth).
+
+    The window per session key is bounded: a session has one level-1 row per
+    group it touches, and keyless rows one per group.
+    """
     has_key = F.col("session_key").isNotNull()
     cols = [*attrs, "session_key", "_pv", "_started", "_eng", "_oth"]
     # Earliest engaged event of each session; ties go to smaller attribute
@@ -75,8 +81,6 @@ def count_credits(level1: DataFrame, attrs: list[str], phantom: bool) -> DataFra
         other = F.struct("_oth", "session_key", *attrs, "_pv", "_started", "_eng")
         ghost = level1.where(F.col("_oth").isNotNull()).select(F.min(other)).scalar()
         credited = credited | (has_key & F.col("_oth").isNotNull() & (other == ghost))
-    else:
-        level1 = level1.select(*cols)
     marked = level1.select(*cols, credited.alias("_credited"))
     return marked.groupBy(*attrs).agg(
         F.sum("_pv").alias("PAGE_VIEW"),
