@@ -357,10 +357,15 @@ def run_requested_reports(spark: SparkSession, data_dir: str,
 
 def ingest_event_export(spark: SparkSession, data_dir: str, table: str | None = None,
                         quarantine: str | None = None) -> DataFrame:
-    """Store the delivered export shards, partitioned by shard, quarantining bad rows."""
+    """Store the delivered export shards, partitioned by shard, quarantining bad rows.
+
+    The default table belongs to its source folder, so shards of another
+    export never linger in it; loading the same delivery again leaves it as is.
+    """
     root = table_root(spark)
-    table = table or f"{root}/web_events_stored"
-    quarantine = quarantine or f"{root}/web_events_quarantine"
+    tag = _tag(f"{data_dir.rstrip('/')}/{WEB_EVENTS}")
+    table = table or f"{root}/web_events_stored_{tag}"
+    quarantine = quarantine or f"{root}/web_events_quarantine_{tag}"
     load_delivery(web_events(spark, data_dir), table, quarantine, delivery=WEB_EVENTS)
     return read_events(spark, table)
 
