@@ -120,3 +120,10 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, name):
     again = sorted((tuple(r) for r in build_report(name, scan_range(shuffled, "20240501", "20240502"),
                                                    args).collect()), key=key)
     assert base == again
+
+
+def test_corrected_periods_label_at_their_grain(spark):
+    rows = run(spark, "browser_period", WITHOUT_11, period="%F%H", corrected=True)
+    assert ("Chrome", "202405010100", "202405010159", 1, 0.0) in rows
+    with pytest.raises(ValueError):
+        run(spark, "browser_period", WITHOUT_11, period="%U", corrected=True)
