@@ -18,16 +18,18 @@ def session_summary(norm: DataFrame) -> DataFrame:
     """
     rows = norm.where(F.col("has_params") & F.col("session_key").isNotNull())
     s = rows.groupBy("session_key").agg(
-        F.first("user_pseudo_id").alias("user_pseudo_id"),
-        F.first("ga_session_id").alias("ga_session_id"),
         F.min("local_us").alias("_first"), F.max("local_us").alias("_last"),
         F.count(F.lit(1)).alias("events"),
         F.sum("page_view_hits").alias("page_views"),
         F.max(F.col("event_name") == F.lit("session_start")).alias("started"),
         F.max("engaged").alias("engaged"),
     )
+    # The key is ``user ':' id`` and the id has no ':', so both parts are
+    # read back from the key (deterministic, no extra aggregate).
+    sid_text = F.substring_index(F.col("session_key"), ":", -1)
+    user = F.col("session_key").substr(F.lit(1), F.length("session_key") - F.length(sid_text) - F.lit(1))
     return s.select(
-        "session_key", "user_pseudo_id", "ga_session_id",
+        "session_key", user.alias("user_pseudo_id"), sid_text.cast("long").alias("ga_session_id"),
         clock.wall_clock(F.col("_first")).alias("first_time"),
         clock.wall_clock(F.col("_last")).alias("last_time"),
         ((F.col("_last") - F.col("_first")).cast("double") / F.lit(float(clock.US_PER_SECOND))).alias("span_seconds"),
