@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, byte_repeats, neardup, packing, topk, word_repeats
+from clickpulse.llm import bpe, byte_repeats, neardup, packing, pii, quality, quality_rules, topk, toxicity, word_repeats
+from clickpulse.llm.labelled import fold
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,3 +50,30 @@ def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> Data
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier document holds."""
     return byte_repeats.without_repeated_bytes(table(spark, data_dir, "documents")).drop("kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from labelled documents outside fold 2 of 4."""
+    docs = table(spark, data_dir, "documents")
+    known = table(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
+    scores = quality.score_documents(docs, quality.train(docs, known))
+    return scores.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity and toxic spans of every document, learned from labelled documents outside fold 0 of 5."""
+    docs = table(spark, data_dir, "documents")
+    known = table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    scores = toxicity.score_documents(docs, toxicity.train(docs, known))
+    held_out, predicted = fold("doc_id", 5) == 0, (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return pii.span_report(pii.find_personal_data(table(spark, data_dir, "documents")))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based quality counts and verdict of every document."""
+    return quality_rules.judge(table(spark, data_dir, "documents"))

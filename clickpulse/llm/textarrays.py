@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Bytes that part words: blank and the controls from tab to carriage return.
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Bytes that part words where punctuation does not belong to them.
+NOT_LETTER = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
@@ -77,8 +79,9 @@ class Words:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts) -> Words:
-        inside = np.r_[False, ~SPACE[texts.data], False]
+    def of(cls, texts: Texts, between: np.ndarray = SPACE) -> Words:
+        """between tells for each byte whether it parts words."""
+        inside = np.r_[False, ~between[texts.data], False]
         begins = inside[1:-1] & ~inside[:-2]
         stops = inside[1:-1] & ~inside[2:]
         bounds = texts.bounds[1:-1]
