@@ -50,10 +50,10 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts > 0) & (counts < size))
     whole = []
     for i in short.tolist():
-        value = np.uint64(counts[i])
-        for word in hashes[words.first[i] : words.first[i + 1]]:
-            value = mixed(np.array([value * np.uint64(37) + word]))[0]
-        whole.append(value)
+        value = counts[i : i + 1].astype(np.uint64)
+        for j in range(words.first[i], words.first[i + 1]):
+            value = mixed(value * np.uint64(37) + hashes[j : j + 1])
+        whole.append(value[0])
     doc = np.concatenate([doc, short]).astype(np.uint64)
     shingles = np.concatenate([shingles, np.array(whole, np.uint64)])
     top = np.uint64(64 - DOCS_BITS)
