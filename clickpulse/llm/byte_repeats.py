@@ -25,7 +25,7 @@ def without_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     NULL texts are empty. Rows without a doc_id, and rows of one doc_id among themselves, repeat nothing.
     Other columns are ignored.
     """
-    passages = Passages(words=False, window=window, gram=max(1, window * 2 // 5))
+    passages = Passages(words=False, window=window, gram=max(1, window // 3))
     rows = repeated_spans(named(docs.select("doc_id", "text")), passages, least_holder)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """df, written as a Parquet table of its own and read back.
 
     Later stages read the table, so a lost executor costs them no work done before it and a step that
-    numbers or samples rows is never run a second time with another outcome.
+    numbers or samples rows is never run a second time with another outcome. Spark deletes the shuffle files
+    of steps before the last one when the JVM finds that no plan refers to them, so it is asked to look.
     """
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     path = f"{shared_folder(df.sparkSession).rstrip('/')}/{name}-{uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

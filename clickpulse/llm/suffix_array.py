@@ -54,17 +54,23 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 def least_holder(symbols: np.ndarray, holders: np.ndarray, window: int) -> np.ndarray:
-    """For each place, the least holder of a place where the same `window` symbols start.
+    """For each place, the least holder of a place where the same `window` symbols (from 1 on) start.
 
     Neighbours in the suffix array are compared on their first `window` symbols; runs of equal ones are
     the places where one string starts.
     """
     order = suffix_array(symbols)
-    padded = np.r_[symbols, np.full(window, -1, np.asarray(symbols).dtype)]
+    bits = int(symbols.max()).bit_length()
+    together = max(1, min(window, 62 // bits))
+    # As many symbols in a row as fit into one number are compared at once.
+    padded = np.r_[symbols, np.zeros(window + together, np.int64)]
+    packed = np.zeros(len(order) + window, np.int64)
+    for i in range(together):
+        packed = packed << bits | padded[i : i + len(packed)]
     equal = np.ones(len(order) - 1, bool)
     open_pairs = np.arange(len(order) - 1)
-    for i in range(window):
-        same = padded[order[open_pairs] + i] == padded[order[open_pairs + 1] + i]
+    for i in [*range(0, window - together, together), window - together]:
+        same = packed[order[open_pairs] + i] == packed[order[open_pairs + 1] + i]
         equal[open_pairs[~same]] = False
         open_pairs = open_pairs[same]
     starts = np.flatnonzero(np.r_[True, ~equal])
