@@ -20,7 +20,7 @@ from clickpulse.functions import clock
 # The strftime codes a period may be made of.
 PERIOD_CODES = ("%F", "%D", "%H", "%U", "%V", "%M", "%Y", "%G", "%m", "%d")
 
-_PERIOD_RE = re.compile(r"^(%[FDHUVMYGmd])+$")
+_PERIOD_RE = re.compile(r"(%[FDHUVMYGmd])+")
 
 # Codes whose value is constant within a local day / within a local hour.
 _DAY_LEVEL = {"%F", "%D", "%U", "%V", "%Y", "%G", "%m", "%d"}
@@ -28,7 +28,7 @@ _HOUR_LEVEL = _DAY_LEVEL | {"%H"}
 
 
 def is_valid_period(period: str | None) -> bool:
-    return bool(period) and _PERIOD_RE.match(period) is not None
+    return bool(period) and _PERIOD_RE.fullmatch(period) is not None
 
 
 def parse_period(period: str) -> list[str]:

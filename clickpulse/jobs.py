@@ -13,7 +13,10 @@ and the live day; pass others to re-run any range.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +53,12 @@ def table_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, else one inside the warehouse."""
+    """The cluster's shared checkpoint folder, else one inside the warehouse.
+
+    The folder that setCheckpointDir makes is another one in each session, so
+    a stream would not find its progress there again.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     return (configured or f"{table_root(spark)}/_checkpoints").rstrip("/")
 
 
@@ -69,12 +74,30 @@ def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, f"{data_dir.rstrip('/')}/{LIVE_EVENTS}")
 
 
+@contextmanager
+def normalized_once(spark: SparkSession, scan: DataFrame, settings: Settings) -> Iterator[DataFrame]:
+    """A stored copy of the scan's normalised events, for a batch of reports to share; removed at the end."""
+    path = f"{checkpoint_root(spark)}/normalized-{uuid4().hex}"
+    rows = normalize(scan, settings)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def published(spark: SparkSession, name: str, df: DataFrame, report: str | None = None,
-              root: str | None = None) -> DataFrame:
-    """Replace table ``name`` with ``df`` and return the published rows, in the report's order."""
+              root: str | None = None, database: publish.Database | None = None) -> DataFrame:
+    """Replace table ``name`` with ``df`` and return the published rows, in the report's order.
+
+    With a database, its table of that name is replaced by the same rows.
+    """
     root = root or table_root(spark)
     publish.publish_parquet(df, root, name)
     out = publish.read_published(spark, root, name)
+    if database:
+        publish.publish_jdbc(out, database.url, name, database.properties)
     order = order_of(report or name)
     return out.orderBy(*order) if order else out
 
@@ -83,25 +106,28 @@ def published(spark: SparkSession, name: str, df: DataFrame, report: str | None
 
 def run_historical(spark: SparkSession, data_dir: str, report: str, args: ReportArgs,
                    table: str | None = None, settings: Settings = DEFAULT_SETTINGS,
-                   events: DataFrame | None = None) -> DataFrame:
+                   events: DataFrame | None = None, database: publish.Database | None = None) -> DataFrame:
     scan = scan_range(events if events is not None else web_events(spark, data_dir), args.start, args.end)
-    return published(spark, table or report, build_report(report, scan, args, settings), report=report)
+    return published(spark, table or report, build_report(report, scan, args, settings), report=report,
+                     database=database)
 
 
 def run_live(spark: SparkSession, data_dir: str, report: str, args: ReportArgs,
              table: str | None = None, settings: Settings = DEFAULT_SETTINGS,
-             events: DataFrame | None = None) -> DataFrame:
+             events: DataFrame | None = None, database: publish.Database | None = None) -> DataFrame:
     scan = scan_day(events if events is not None else live_events(spark, data_dir), args.day)
-    return published(spark, table or report, build_report(report, scan, args, settings), report=report)
+    return published(spark, table or report, build_report(report, scan, args, settings), report=report,
+                     database=database)
 
 
 def _historical_job(report: str, corrected: bool = False):
     name = f"{report}_corrected" if corrected else report
 
     def job(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
-            period: str = DEFAULT_PERIOD, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+            period: str = DEFAULT_PERIOD, settings: Settings = DEFAULT_SETTINGS,
+            database: publish.Database | None = None) -> DataFrame:
         args = ReportArgs(start=start, end=end, period=period, corrected=corrected)
-        return run_historical(spark, data_dir, report, args, table=name, settings=settings)
+        return run_historical(spark, data_dir, report, args, table=name, settings=settings, database=database)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = f"Run the {name} report over shards start..end of the site export and publish it."
@@ -112,9 +138,10 @@ def _live_job(report: str, corrected: bool = False):
     name = f"{report}_corrected" if corrected else report
 
     def job(spark: SparkSession, data_dir: str, day: str = DEFAULT_LIVE_DAY,
-            minutes: int = DEFAULT_MINUTES, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+            minutes: int = DEFAULT_MINUTES, settings: Settings = DEFAULT_SETTINGS,
+            database: publish.Database | None = None) -> DataFrame:
         args = ReportArgs(day=day, minutes=minutes, corrected=corrected)
-        return run_live(spark, data_dir, report, args, table=name, settings=settings)
+        return run_live(spark, data_dir, report, args, table=name, settings=settings, database=database)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = f"Run the {name} report over the intraday shard of ``day`` and replace its table."
@@ -162,6 +189,9 @@ weekday_profile_corrected = _historical_job("weekday_profile", corrected=True)
 browser_traffic_corrected = _historical_job("browser_traffic", corrected=True)
 page_traffic_corrected = _historical_job("page_traffic", corrected=True)
 visit_frequency_corrected = _historical_job("visit_frequency", corrected=True)
+hour_profile_corrected = _historical_job("hour_profile", corrected=True)
+loyalty_traffic_corrected = _historical_job("loyalty_traffic", corrected=True)
+page_range_corrected = _historical_job("page_range", corrected=True)
 live_dashboard = _live_job("live_dashboard")
 live_sessions = _live_job("live_sessions")
 live_devices = _live_job("live_devices")
@@ -200,6 +230,13 @@ def first_engaged_events(spark: SparkSession, data_dir: str, start: str = DEFAUL
     return sessions.first_engaged_events(normalize(_scan(spark, data_dir, start, end), settings))
 
 
+def session_duration_histogram(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                               end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Sessions per length band and local day of their first event, which a mean length hides."""
+    norm = normalize(_scan(spark, data_dir, start, end), settings)
+    return published(spark, "session_duration_histogram", sessions.duration_histogram(norm))
+
+
 def visit_ordinals(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                    end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each active user's n-th active day within the range."""
@@ -231,14 +268,14 @@ RECONCILED = ("visitor_traffic", "browser_traffic", "device_traffic", "os_traffi
 def report_reconciliation(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                           end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Page-view totals of the traffic reports that partition the same events."""
-    scan = _scan(spark, data_dir, start, end)
     args = ReportArgs(start=start, end=end)
-    totals = None
-    for name in RECONCILED:
-        t = build_report(name, scan, args, settings).agg(
-            F.coalesce(F.sum("PAGE_VIEW"), F.lit(0)).cast("long").alias("page_view_total")) \
-            .select(F.lit(name).alias("report"), "page_view_total")
-        totals = t if totals is None else totals.unionByName(t)
+    with normalized_once(spark, _scan(spark, data_dir, start, end), settings) as events:
+
+        def total(name):
+            views = F.coalesce(F.sum("PAGE_VIEW"), F.lit(0)).cast("long")
+            return lambda: (name, build_report(name, events, args, settings).agg(views).first()[0])
+
+        totals = spark.createDataFrame(_run_many([total(n) for n in RECONCILED]), "report string, page_view_total bigint")
     site_total = totals.where(F.col("report") == F.lit("visitor_traffic")).select("page_view_total").scalar()
     return totals.select("report", "page_view_total", (F.col("page_view_total") == site_total).alias("agrees"))
 
@@ -249,19 +286,17 @@ DERBY_MEMORY_URL = "jdbc:derby:memory:clickpulse;create=true"
 
 
 def publish_report_table(spark: SparkSession, data_dir: str, url: str = DERBY_MEMORY_URL,
-                         properties: dict[str, str] | None = None, report: str = "browser_range") -> DataFrame:
+                         properties: dict[str, str] | None = None, report: str = "browser_range",
+                         start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Publish a report to the relational table named after it, replacing it.
 
     The connection comes from the caller; the default is an embedded
-    in-memory database of this process, for a trial run.  Publishing twice
-    proves replacement: the table holds one copy.
+    in-memory database of this process, for a trial run.
     """
     props = dict(properties or {})
     if url.startswith("jdbc:derby:"):
         props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
-    rows = build_report(report, _scan(spark, data_dir, DEFAULT_START, DEFAULT_END),
-                        ReportArgs(start=DEFAULT_START, end=DEFAULT_END))
-    publish.publish_jdbc(rows, url, report, props)
+    rows = build_report(report, _scan(spark, data_dir, start, end), ReportArgs(start=start, end=end))
     publish.publish_jdbc(rows, url, report, props)
     return publish.read_jdbc(spark, url, report, props)
 
@@ -273,34 +308,37 @@ def _run_many(tasks):
 
 def historical_report_suite(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                             end: str = DEFAULT_END, period: str = DEFAULT_PERIOD,
-                            settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+                            settings: Settings = DEFAULT_SETTINGS,
+                            database: publish.Database | None = None) -> DataFrame:
     """Run and publish all 32 historical reports on one snapshot of the export.
 
-    The export's file listing is taken once and shared, so every table
-    reflects the same input; reports run as concurrent Spark jobs.
+    The export is read once into a normalised copy that every report scans
+    for its own columns; reports run as concurrent Spark jobs.
     """
-    events = web_events(spark, data_dir)
     args = ReportArgs(start=start, end=end, period=period)
     names = list(HISTORICAL)
 
     def task(name):
         return lambda: (name, run_historical(spark, data_dir, name, args, settings=settings,
-                                             events=events).count())
+                                             events=events, database=database).count())
 
-    rows = _run_many([task(n) for n in names])
+    with normalized_once(spark, _scan(spark, data_dir, start, end), settings) as events:
+        rows = _run_many([task(n) for n in names])
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
 def live_report_refresh(spark: SparkSession, data_dir: str, day: str = DEFAULT_LIVE_DAY,
-                        minutes: int = DEFAULT_MINUTES, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+                        minutes: int = DEFAULT_MINUTES, settings: Settings = DEFAULT_SETTINGS,
+                        database: publish.Database | None = None) -> DataFrame:
     """Recompute and replace the five live tables from all rows of the day so far."""
-    events = live_events(spark, data_dir)
     args = ReportArgs(day=day, minutes=minutes)
 
     def task(name):
-        return lambda: (name, run_live(spark, data_dir, name, args, settings=settings, events=events).count())
+        return lambda: (name, run_live(spark, data_dir, name, args, settings=settings, events=events,
+                                       database=database).count())
 
-    rows = _run_many([task(n) for n in LIVE])
+    with normalized_once(spark, scan_day(live_events(spark, data_dir), day), settings) as events:
+        rows = _run_many([task(n) for n in LIVE])
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
@@ -329,8 +367,6 @@ def run_requested_reports(spark: SparkSession, data_dir: str,
     checked = validate_requests(requests)
     publish.publish_parquet(checked.where(~F.col("valid")), table_root(spark), "report_requests_rejected")
     todo = validated_arguments(requests).collect()
-    web, live = web_events(spark, data_dir), live_events(spark, data_dir)
-
     def task(r):
         def run():
             table = f"{r['report']}__{r['request_id']}"
@@ -346,7 +382,9 @@ def run_requested_reports(spark: SparkSession, data_dir: str,
             return (r["request_id"], out.count())
         return run
 
-    done = spark.createDataFrame(_run_many([task(r) for r in todo]), RUN_STATUS)
+    with (normalized_once(spark, web_events(spark, data_dir), settings) as web,
+          normalized_once(spark, live_events(spark, data_dir), settings) as live):
+        done = spark.createDataFrame(_run_many([task(r) for r in todo]), RUN_STATUS)
     return checked.join(done, "request_id", "left").select(
         "request_id", "report",
         F.when(F.col("valid"), F.lit("published")).otherwise(F.lit("rejected")).alias("status"),

@@ -39,11 +39,14 @@ def weekday_profile(norm: DataFrame, corrected: bool = False,
                       F.col("AU").cast("double").alias("AU"), "SESSION_AVG_DUR")
 
 
-def hour_profile(norm: DataFrame) -> DataFrame:
-    """Mean active users and session length per local hour of day, over its days."""
-    rows = norm.where(F.col("has_params"))
+def hour_profile(norm: DataFrame, corrected: bool = False) -> DataFrame:
+    """Mean active users and session length per local hour of day, over its days.
+
+    Corrected mode scans parameterless rows too and ignores the pseudo-session.
+    """
+    rows = norm if corrected else norm.where(F.col("has_params"))
     hourly = audience_groups(rows, [clock.hour_number(F.col("local_us")).alias("_hour")],
-                             pseudo_session=True)
+                             pseudo_session=not corrected)
     out = hourly.groupBy(F.lpad(F.pmod(F.col("_hour"), F.lit(24)).cast("string"), 2, "0").alias("hour")).agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.avg("AU").alias("AU"), F.avg("SESSION_AVG_DUR").alias("SESSION_AVG_DUR"))

@@ -25,7 +25,6 @@ SNUM = param("ga_session_number", "int_value")
 ENGAGED = f"coalesce({param('session_engaged', 'string_value')} = '1', false)"
 KEY = f"(user_pseudo_id || ':' || CAST({SID} AS VARCHAR))"
 ACTIVE = "CASE WHEN is_active_user THEN user_pseudo_id END"
-PAGE_CUT = "CASE WHEN page LIKE '%?%' THEN substr(page, 1, instr(page, '?') - 1) ELSE page END"
 
 DIM_EXPR = {
     "browser": "device.web_info.browser",

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions import clock, params, periods, text
+from clickpulse.functions import clock, periods, text
 from clickpulse.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -104,43 +104,38 @@ def traffic(norm: DataFrame, dims: list[str], grain: str, corrected: bool = Fals
                          "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
 
 
-def weekday_traffic(norm: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def weekday_traffic(norm: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+                    corrected: bool = False) -> DataFrame:
     """Traffic per local date, labelled with its weekday (one row per date)."""
-    t = traffic(norm, [], "day")
+    t = traffic(norm, [], "day", corrected)
     day = F.to_date(F.substring("fromTIME", 1, 8), "yyyyMMdd")
     return t.select(periods.weekday_label(day, settings.weekday_labels).alias("DayOfweek"),
                     "fromTIME", "toTIME", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
 
 
-def hour_traffic(norm: DataFrame) -> DataFrame:
+def hour_traffic(norm: DataFrame, corrected: bool = False) -> DataFrame:
     """Traffic per local calendar hour, labelled with its hour of day."""
-    t = traffic(norm, [], "hour")
+    t = traffic(norm, [], "hour", corrected)
     return t.select(F.substring("fromTIME", 9, 2).alias("hour"),
                     "fromTIME", "toTIME", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
 
 
-def page_traffic(events: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                 corrected: bool = False) -> DataFrame:
+def page_traffic(norm: DataFrame, corrected: bool = False) -> DataFrame:
     """Hits, sessions and engaged sessions per normalised page and local hour.
 
     Every ``page_location`` entry is a hit on its page (NULL values dropped);
     a session counts in every page and hour it touches.  Default mode counts
     engaged sessions by the bare session id, so equal ids of different users
     count once; corrected mode uses the full session key.
-
-    ``events`` are raw export rows already restricted to the requested shards.
     """
-    p = F.col("event_params")
-    sid = params.int_param(p, "ga_session_id")
-    lus = F.col("event_timestamp") + F.lit(settings.offset_us)
-    hits = events.where(params.has_entries(p)).select(
-        F.explode(params.entries(p, "page_location")).alias("_hit"),
-        clock.hour_number(lus).alias("_t"),
-        F.concat(F.col("user_pseudo_id"), F.lit(":"), sid.cast("string")).alias("session_key"),
-        sid.alias("_sid"),
+    hits = norm.where("has_params").select(
+        F.explode("page_locations").alias("_hit"),
+        clock.hour_number(F.col("local_us")).alias("_t"),
+        "session_key",
+        F.col("ga_session_id").alias("_sid"),
         (F.col("event_name") == F.lit("page_view")).cast("long").alias("_pv"),
-        F.coalesce(params.str_param(p, "session_engaged") == F.lit("1"), F.lit(False)).alias("_engaged"),
-    ).select(text.page_of(F.col("_hit.value.string_value")).alias("page"), "_t", "session_key",
+        F.col("engaged").alias("_engaged"),
+    ).select(text.page_of(F.col("_hit")).alias("page"), "_t", "session_key",
              "_sid", "_pv", "_engaged").where(F.col("page").isNotNull())
     # One level-1 row per (page, hour, session key, id): a key fixes its id,
     # so keys are unique per group at level 2 and need no distinct.

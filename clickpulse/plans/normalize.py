@@ -36,7 +36,13 @@ def session_key(user: F.Column, session_id: F.Column) -> F.Column:
 
 
 def normalize(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Flatten raw export rows into report fields (one output row per input row)."""
+    """Flatten raw export rows into report fields (one output row per input row).
+
+    Rows that are normalised already pass as they are, so a batch of reports
+    can share one stored copy.
+    """
+    if "session_key" in events.columns:
+        return events
     p = F.col("event_params")
     keys = params.keys_of(p)
     lus = clock.local_us(F.col("event_timestamp"), settings.offset_us)
@@ -56,6 +62,7 @@ def normalize(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
         F.coalesce(params.str_param(p, "session_engaged", keys) == F.lit("1"), F.lit(False)).alias("engaged"),
         page_location.alias("page_location"),
         text.page_of(page_location).alias("page"),
+        F.transform(params.entries(p, "page_location"), lambda e: e["value"]["string_value"]).alias("page_locations"),
         F.when(F.col("event_name") == F.lit("page_view"), params.count_entries(p, "page_location", keys))
         .otherwise(F.lit(0)).cast("long").alias("page_view_hits"),
         *[F.col(path).alias(name) for name, path in DIMENSIONS.items()],

@@ -37,6 +37,23 @@ def session_summary(norm: DataFrame) -> DataFrame:
     )
 
 
+# Bounds in seconds of the length bands of sessions; the last band has no end.
+LENGTH_BANDS = (0, 10, 60, 600, 3600)
+
+
+def duration_histogram(norm: DataFrame) -> DataFrame:
+    """Sessions per local day of their first event and band of their whole length."""
+    span = F.col("span_seconds")
+    start, end = F.lit(LENGTH_BANDS[0]), F.lit(LENGTH_BANDS[1])
+    for i, bound in enumerate(LENGTH_BANDS[1:], 1):
+        start = F.when(span >= bound, bound).otherwise(start)
+        end = F.when(span >= bound, LENGTH_BANDS[i + 1] if i + 1 < len(LENGTH_BANDS) else None).otherwise(end)
+    return session_summary(norm).groupBy(
+        F.date_format("first_time", "yyyyMMdd").alias("day"),
+        start.cast("long").alias("from_seconds"), end.cast("long").alias("to_seconds"),
+    ).agg(F.count("*").alias("sessions"))
+
+
 def first_engaged_events(norm: DataFrame) -> DataFrame:
     """The event each engaged session is credited to, with the phantom marked."""
     rows = norm.where(F.col("has_params")).select("local_us", "event_timestamp", "session_key", "engaged")

@@ -110,10 +110,7 @@ def _audience_builder(family: str, with_period: bool):
         dims, grain, keep = _AUDIENCE[family]
         grain = _grain(grain, args, with_period)
         norm = _prepared(scan, settings, keep)
-        out = aud.audience(norm, dims, grain, args.period if with_period else None, args.corrected)
-        if family == "page" and not with_period:
-            out = out.orderBy(F.desc("AU"))
-        return out
+        return aud.audience(norm, dims, grain, args.period if with_period else None, args.corrected)
     return build
 
 
@@ -123,11 +120,11 @@ def _traffic_builder(family: str):
             norm = _prepared(scan, settings, None, {"newVsReturning": _segment("Returning")()})
             return trf.traffic(norm, ["newVsReturning"], "hour", args.corrected)
         if family == "page":
-            return trf.page_traffic(scan, settings, args.corrected)
+            return trf.page_traffic(normalize(scan, settings), args.corrected)
         if family == "weekday":
-            return trf.weekday_traffic(normalize(scan, settings), settings)
+            return trf.weekday_traffic(normalize(scan, settings), settings, args.corrected)
         if family == "hour":
-            return trf.hour_traffic(normalize(scan, settings))
+            return trf.hour_traffic(normalize(scan, settings), args.corrected)
         dims, grain, keep = _TRAFFIC[family]
         return trf.traffic(_prepared(scan, settings, keep), dims, grain, args.corrected)
     return build
@@ -138,7 +135,7 @@ def _weekday_profile(scan, args, settings):
 
 
 def _hour_profile(scan, args, settings):
-    return prof.hour_profile(normalize(scan, settings))
+    return prof.hour_profile(normalize(scan, settings), args.corrected)
 
 
 def _visit_frequency(scan, args, settings):
@@ -165,6 +162,8 @@ def _live_builder(name: str):
 
 
 def live_report(name: str, args: ReportArgs, settings: Settings = DEFAULT_SETTINGS) -> live.LiveReport:
+    if args.corrected and name != "live_visitors":
+        raise ValueError(f"{name} has no corrected counting")
     if name == "live_dashboard":
         return live.dashboard_report()
     if name == "live_sessions":

@@ -9,9 +9,19 @@ connections.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+@dataclass(frozen=True)
+class Database:
+    """A relational database that reports are published to as well."""
+
+    url: str
+    properties: dict[str, str] = field(default_factory=dict)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's shared warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

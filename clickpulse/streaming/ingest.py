@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.sources.ingest import split_delivery
-from clickpulse.streaming.live import event_stream
+from clickpulse.streaming.live import FILES_PER_BATCH, event_stream
 
 
 def start_event_ingest(
@@ -24,7 +24,7 @@ def start_event_ingest(
     quarantine: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> list[StreamingQuery]:
     stored, quarantined = split_delivery(event_stream(spark, source, max_files_per_trigger))
     queries = []

@@ -24,19 +24,31 @@ from clickpulse.sources.export import scan_day
 from clickpulse.sources.publish import publish_parquet
 
 
-def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Files that one micro-batch takes in at most; the next one follows at once when more have landed.
+FILES_PER_BATCH = 1000
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, asked of the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
+def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The export read as a stream of Parquet files, oldest first.
 
-    ``source`` is a folder the export lands in, or ``folder/pattern`` to
-    take only the files whose names match the glob ``pattern``.
+    ``source`` is a folder the export lands in, whatever its name, a single
+    file, or ``folder/pattern`` to take only the files whose names match the
+    glob ``pattern``.
     """
     folder, _, pattern = source.rstrip("/").rpartition("/")
     reader = (spark.readStream.schema(EVENT_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", "false"))
-    if any(ch in pattern for ch in "*?[") or pattern.endswith(".parquet"):
-        return reader.option("pathGlobFilter", pattern).parquet(folder)
-    return reader.parquet(source)
+    if is_folder(spark, source):
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def merge_partials(spark: SparkSession, report: LiveReport, partials: str, schema) -> DataFrame:
@@ -55,7 +67,7 @@ def start_live_stream(
     partials: str,
     settings: Settings = DEFAULT_SETTINGS,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the stream that keeps ``table_root/table_name`` equal to the live report.
 

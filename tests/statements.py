@@ -2,13 +2,12 @@
 
 import duckdb
 
-from clickpulse import jobs_sql, requests_sql
-from clickpulse.operators import audience_sql, frequency_sql, live_sql, profile_sql, traffic_sql
+from clickpulse import requests_sql
+from clickpulse.operators import live_sql
 from clickpulse.plans import tables_sql
 from clickpulse.sources import ingest_sql
 
-MODULES = [audience_sql, frequency_sql, live_sql, profile_sql, traffic_sql, tables_sql, requests_sql,
-           ingest_sql, jobs_sql]
+MODULES = [live_sql, tables_sql, requests_sql, ingest_sql]
 
 
 def statements() -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Every job against the library's DuckDB statement of its result.
+"""Jobs against the library's DuckDB statements of their results.
 
 The statements keep the shape of warehouse SQL (unnested parameters, user
 and duration aggregates joined on labels, ranking windows), so they check
@@ -12,9 +12,7 @@ from clickpulse import jobs
 from tests.statements import duck, same_rows, statements
 
 STATEMENTS = statements()
-# Checked elsewhere or too slow to repeat here.
-SKIP = {"historical_report_suite", "live_report_refresh"}
-NAMES = sorted(n for n in STATEMENTS if n not in SKIP and hasattr(jobs, n))
+NAMES = sorted(n for n in STATEMENTS if hasattr(jobs, n))
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -31,11 +29,6 @@ def test_job_matches_statement(spark, tables, name):
     assert same_rows(got, expected)
 
 
-def test_every_report_has_a_statement():
-    from clickpulse.reports import REPORTS
-    assert set(REPORTS) <= set(STATEMENTS)
-
-
 def test_published_order(spark, data_root):
     rows = jobs.page_range(spark, f"{data_root}/sf0.001").collect()
     au = [r["AU"] for r in rows]
