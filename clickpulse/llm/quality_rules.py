@@ -70,6 +70,7 @@ def measured(docs: DataFrame) -> DataFrame:
         symbols.cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("keys"), F.col("bits")).alias("n_repeat_words"),
+        F.size("common").cast("long").alias("n_common"),
         only("A-Z").cast("long").alias("capitals"),
         only("0-9").cast("long").alias("numerals"),
         only(".,;:!?'\"()-").cast("long").alias("marks"),
@@ -85,9 +86,8 @@ def measured(docs: DataFrame) -> DataFrame:
     ).drop("capitals", "numerals", "marks")
 
 
-def divergence(histogram: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon divergence in bits between a histogram of counts and shares that sum to 1."""
-    total = F.aggregate(histogram, F.lit(0).cast("long"), lambda a, x: a + x)
+def divergence(histogram: Column, total: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon divergence in bits between a histogram of counts, with their total, and shares that sum to 1."""
     part = lambda x, middle: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
 
     def term(count: Column, share: Column) -> Column:
@@ -122,13 +122,16 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     counts = stored(measured(docs), "counts")
     known = references(counts)
-    nearest = lambda name, i: reduce(F.least, [divergence(F.col(name), r[i]) for r in known], F.lit(1.0)) if known else F.lit(0.0)
-    enough = F.aggregate("common_words", F.lit(0).cast("long"), lambda a, x: a + x) >= FEWEST_COMMON
+
+    def nearest(name: str, total: str, i: int) -> Column:
+        found = [divergence(F.col(name), F.col(total), reference[i]) for reference in known]
+        return reduce(F.least, found, F.lit(1.0)) if known else F.lit(0.0)
+
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = counts.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        F.when(F.col("n_words") >= FEWEST_WORDS, nearest("characters", 0)).alias("character_divergence"),
-        F.when(enough, nearest("common_words", 1)).alias("word_divergence"),
+        F.when(F.col("n_words") >= FEWEST_WORDS, nearest("characters", "word_chars", 0)).alias("character_divergence"),
+        F.when(F.col("n_common") >= FEWEST_COMMON, nearest("common_words", "n_common", 1)).alias("word_divergence"),
     )
     far = (F.coalesce("character_divergence", F.lit(0.0)) > MOST_CHARACTER_DIVERGENCE) | (
         F.coalesce("word_divergence", F.lit(0.0)) > MOST_WORD_DIVERGENCE
