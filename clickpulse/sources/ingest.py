@@ -10,7 +10,9 @@ Loading uses dynamic partition overwrite: every shard present in a delivery
 replaces all stored rows of that shard and other shards stay untouched, so
 reloading a delivery leaves the same table and a re-sent shard never
 doubles.  The job stages its files and commits them at the end, so a failed
-or retried task leaves no partial output and a delivery lands as a whole.
+or retried task leaves no partial output.  The commit swaps the shard folders
+one after another: a reader in that moment can see some shards old and some
+new, and a load stopped there is made whole by running it again.
 """
 
 from __future__ import annotations
