@@ -8,6 +8,7 @@ O(n log n) however long it is. The trees of many words advance together as numpy
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -15,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from clickpulse.llm.tokenizers import SPLIT_PATTERN, ranks_of_rank_file, read_file
 
 NONE = np.int64(2**62)
-CACHED_WORDS = 200_000
+#: Words that a Python worker remembers, about 200 bytes each; beyond them it starts anew.
+CACHED_WORDS = 600_000
 CELLS = 1 << 17
 
 
@@ -31,11 +34,12 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = [b""] * (max(ranks.values()) + 1)
+        self.size = max(ranks.values()) + 1
+        tokens = [b""] * self.size
         for token, rank in ranks.items():
-            self.tokens[rank] = token
-        self.names = [str(i) for i in range(len(self.tokens))]
-        self.size = len(self.tokens)
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
+        self.names = pa.array(map(str, range(self.size)), pa.string())
         pairs = {
             ranks[token[:i]] * self.size + ranks[token[i:]]: rank
             for token, rank in ranks.items()
@@ -45,7 +49,13 @@ class BytePairs:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int64)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words. Word i has the ids word_ids[word_bounds[i]:word_bounds[i + 1]]."""
+        self.known: dict[str, int] = {}
+        self.word_ids = np.empty(0, np.int32)
+        self.word_bounds = np.zeros(1, np.int64)
 
     def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair of tokens forms, NONE where it forms none."""
@@ -53,8 +63,8 @@ class BytePairs:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], NONE)
 
-    def merge_words(self, words: list[bytes], width: int) -> list[tuple[int, ...]]:
-        """Ids of words of at most `width` bytes each; width is a power of two."""
+    def merge_words(self, words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of at most `width` bytes each, and how many each word has; width is a power of two."""
         count, shift = len(words), int(width).bit_length()
         lengths = np.fromiter(map(len, words), np.int64, count)
         cells = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in words), np.uint8)
@@ -103,41 +113,64 @@ class BytePairs:
             while node[0] > 1:
                 node = node >> 1
                 tree[root + node] = np.minimum(tree[root + 2 * node], tree[root + 2 * node + 1])
-        flat = ids[alive].tolist()
-        ends = np.cumsum(alive.reshape(count, width).sum(axis=1)).tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+        return ids[alive], alive.reshape(count, width).sum(axis=1)
 
     def learn(self, words: set[str]) -> None:
         """Encode words that were not met before. A word that is itself a token stays whole."""
         by_width: dict[int, list[str]] = {}
+        whole: dict[str, int] = {}
         for word in words:
             data = word.encode()
             if data in self.ranks:
-                self.known[word] = (self.ranks[data],)
+                whole[word] = self.ranks[data]
             else:
                 by_width.setdefault(1 << (len(data) - 1).bit_length(), []).append(word)
+        order, ids, counts = list(whole), [np.array(list(whole.values()), np.int64)], [np.ones(len(whole), np.int64)]
         for width, group in by_width.items():
             step = max(1, CELLS // width)
             for i in range(0, len(group), step):
-                part = group[i : i + step]
-                self.known.update(zip(part, self.merge_words([word.encode() for word in part], width)))
-
-    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
+                merged, sizes = self.merge_words([word.encode() for word in group[i : i + step]], width)
+                ids.append(merged)
+                counts.append(sizes)
+            order += group
+        self.known.update(zip(order, range(len(self.known), len(self.known) + len(order))))
+        self.word_ids = np.concatenate([self.word_ids, *ids]).astype(np.int32)
+        self.word_bounds = np.r_[self.word_bounds, self.word_bounds[-1] + np.cumsum(np.concatenate(counts))]
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """Ids of each text."""
-        split = [SPLIT(text) for text in texts]
+        split = [(SPLIT_ASCII if text.isascii() else SPLIT)(text) for text in texts]
         words = set(chain.from_iterable(split))
         if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {}
+            self.forget()
         self.learn(words.difference(self.known))
-        for parts in split:
-            yield list(chain.from_iterable(map(self.known.__getitem__, parts)))
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        parts = np.cumsum([0, *map(len, split)])
+        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, parts[-1])
+        starts = self.word_bounds[word]
+        sizes = self.word_bounds[word + 1] - starts
+        bounds = np.r_[0, np.cumsum(sizes)]
+        ids = self.word_ids[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)]
+        return pa.ListArray.from_arrays(pa.array(bounds[parts], pa.int32()), pa.array(ids))
+
+    def decode(self, ids: pa.ListArray) -> Iterator[memoryview]:
+        """The bytes that each list of ids stands for; NULL is empty."""
+        tokens = self.tokens.take(ids.flatten())
+        ends = np.r_[0, np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False))]
+        bounds = ends[np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))]]
+        data = memoryview(tokens.buffers()[2] or b"")
+        return (data[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist()))
+
+    def written(self, ids: pa.ListArray) -> list[str]:
+        """Each list of ids as decimal numbers joined by commas."""
+        names = pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values))
+        return pc.binary_join(names, ",").to_pylist()
 
 
 SPLIT = regex.compile(SPLIT_PATTERN).findall
+#: The same for texts of ASCII characters alone, where the standard library's faster expressions can say it.
+SPLIT_ASCII = re.compile(
+    SPLIT_PATTERN.replace(r"\p{L}\p{N}]", "A-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"), re.ASCII
+).findall
 
 
 @lru_cache(maxsize=1)
@@ -171,7 +204,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             done = 0
             for group in text_groups(batch.column("text").to_pylist()):
-                ids = pa.array(pairs.encode_all(group), pa.list_(pa.int32()))
+                ids = pairs.encode(group)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(done, len(group)), ids], ["doc_id", "ids"])
                 done += len(group)
 
@@ -187,7 +220,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(data)
         for batch in batches:
-            texts = [pairs.decode(ids or []).decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
+            texts = [str(text, "utf-8", "replace") for text in pairs.decode(batch.column("ids"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
@@ -202,10 +235,10 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             counts, ids_sums, text_sums = [], [], []
             for group in text_groups(batch.column("text").to_pylist()):
-                for ids in pairs.encode_all(group):
-                    counts.append(len(ids))
-                    ids_sums.append(sha256(",".join(map(pairs.names.__getitem__, ids)).encode()).hexdigest())
-                    text_sums.append(sha256(pairs.decode(ids)).hexdigest())
+                ids = pairs.encode(group)
+                counts += pc.list_value_length(ids).to_pylist()
+                ids_sums += [sha256(text.encode()).hexdigest() for text in pairs.written(ids)]
+                text_sums += [sha256(text).hexdigest() for text in pairs.decode(ids)]
             columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_sums, pa.string())]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(text_sums, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
