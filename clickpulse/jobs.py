@@ -33,7 +33,7 @@ from clickpulse.defaults import DEFAULT_END, DEFAULT_LIVE_DAY, DEFAULT_MINUTES,
 from clickpulse.settings import DEFAULT_SETTINGS, Settings
 from clickpulse.sources import publish
 from clickpulse.sources.export import read_events, read_report_requests, scan_day, scan_range
-from clickpulse.sources.ingest import load_delivery
+from clickpulse.sources.ingest import load_delivery, read_stored
 from clickpulse.streaming.ingest import start_event_ingest
 from clickpulse.streaming.live import merge_partials, start_live_stream
 
@@ -393,19 +393,16 @@ def run_requested_reports(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- storage and streams
 
-def ingest_event_export(spark: SparkSession, data_dir: str, table: str | None = None,
-                        quarantine: str | None = None) -> DataFrame:
-    """Store the delivered export shards, partitioned by shard, quarantining bad rows.
+def ingest_event_export(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Store the delivered export shards, partitioned by shard, with bad rows kept apart.
 
     The default table belongs to its source folder, so shards of another
-    export never linger in it; loading the same delivery again leaves it as is.
+    export never linger in it; loading the same delivery again gives the same rows.
     """
-    root = table_root(spark)
-    tag = _tag(f"{data_dir.rstrip('/')}/{WEB_EVENTS}")
-    table = table or f"{root}/web_events_stored_{tag}"
-    quarantine = quarantine or f"{root}/web_events_quarantine_{tag}"
-    load_delivery(web_events(spark, data_dir), table, quarantine, delivery=WEB_EVENTS)
-    return read_events(spark, table)
+    source = f"{data_dir.rstrip('/')}/{WEB_EVENTS}"
+    table = table or f"{table_root(spark)}/web_events_loads_{_tag(source)}"
+    load_delivery(web_events(spark, data_dir), table, delivery=WEB_EVENTS)
+    return read_stored(spark, table)
 
 
 def event_stream_ingest(spark: SparkSession, data_dir: str, table: str | None = None,

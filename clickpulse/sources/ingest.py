@@ -6,24 +6,31 @@ quarantine table with a reason, never to the event table.  Stored rows are
 the input rows field by field (NULL structs, empty arrays, parameter order,
 repeated keys, exact repeats), since Parquet keeps nested values as they are.
 
-Loading uses dynamic partition overwrite: every shard present in a delivery
-replaces all stored rows of that shard and other shards stay untouched, so
-reloading a delivery leaves the same table and a re-sent shard never
-doubles.  The job stages its files and commits them at the end, so a failed
-or retried task leaves no partial output.  The commit swaps the shard folders
-one after another: a reader in that moment can see some shards old and some
-new, and a load stopped there is made whole by running it again.
+A table is a folder of numbered loads, each the rows of one delivery:
+
+    load=<number>/delivery=<name>/kind=<stored or rejected>/shard_date=<shard>
+
+Every shard present in a delivery replaces all stored rows of that shard,
+even where all its new rows are rejected, and other shards stay untouched.
+So reading a table takes each shard from the newest load that holds it.  A
+load counts once its job has finished, which one marker file tells: readers
+see a delivery as a whole or not at all, and a failed load changes nothing.
+The delivery is read once.  Superseded loads stay on disk for readers that
+began earlier; remove those folders when none is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickpulse.schema import EVENT_COLUMNS
+from clickpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 BAD_SHARD_DATE = "bad_shard_date"
 NULL_TIMESTAMP = "null_timestamp"
+STORED = "stored"
+REJECTED = "rejected"
 
 
 def real_yyyymmdd(col: Column) -> Column:
@@ -47,28 +54,64 @@ def split_delivery(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored, quarantined
 
 
-def write_shards(stored: DataFrame, table: str) -> None:
-    """Replace exactly the shards present in ``stored``; keep all others."""
-    (stored.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("shard_date")
-     .parquet(table))
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in the file system that holds them."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or []]
 
 
-def write_quarantine(quarantined: DataFrame, quarantine: str, delivery: str) -> None:
-    """Replace the quarantine partition of this delivery."""
-    (quarantined.withColumn("delivery", F.lit(delivery)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("delivery")
-     .parquet(quarantine))
+def _load_number(path: str) -> int:
+    return int(path.rpartition("/load=")[2].partition("/")[0])
 
 
-def load_delivery(events: DataFrame, table: str, quarantine: str, delivery: str) -> None:
+def load_delivery(events: DataFrame, table: str, delivery: str) -> None:
     """Store one delivery of export rows (a load, or an upsert over a stored table).
 
-    Stored rows and quarantined rows are each written in their own
-    committed job.
+    Two loads into one table at the same moment get the same number; the
+    later one fails and can be run again.
     """
-    stored, quarantined = split_delivery(events)
-    write_shards(stored, table)
-    write_quarantine(quarantined, quarantine, delivery)
+    shard, reason = F.col("shard_date"), rejection_reason(F.col("shard_date"), F.col("event_timestamp"))
+    checked = events.select(*EVENT_COLUMNS, reason.alias("reason"))
+    rejected = F.col("reason").isNotNull()
+    rows = checked.select(
+        *[name for name in EVENT_COLUMNS if name != "shard_date"], "reason",
+        F.when(rejected, shard).alias("rejected_shard_date"),
+        F.lit(delivery).alias("delivery"),
+        F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(STORED)).alias("kind"),
+        F.when(real_yyyymmdd(shard), shard).otherwise(F.lit("none")).alias("shard_date"))
+    numbers = map(_load_number, _found(events.sparkSession, f"{table}/load=*"))
+    rows.write.partitionBy("delivery", "kind", "shard_date").parquet(f"{table}/load={max(numbers, default=0) + 1}")
+
+
+def _newest(spark: SparkSession, table: str, depth: str, kind: str) -> list[str]:
+    """Shard folders of a kind in the newest finished load of each shard (``shard_date``) or ``delivery``."""
+    finished = {_load_number(path) for path in _found(spark, f"{table}/load=*/_SUCCESS")}
+    folders = [path for path in _found(spark, f"{table}/load=*/delivery=*/kind=*/shard_date=*")
+               if _load_number(path) in finished]
+
+    def value(path: str) -> str:
+        return path.rpartition(f"/{depth}=")[2].partition("/")[0]
+
+    newest: dict[str, int] = {}
+    for path in folders:
+        newest[value(path)] = max(_load_number(path), newest.get(value(path), 0))
+    return [path for path in folders if f"/kind={kind}/" in path and _load_number(path) == newest[value(path)]]
+
+
+def read_stored(spark: SparkSession, table: str) -> DataFrame:
+    """The stored rows of a table as its finished loads stand now; a shard range prunes folders."""
+    folders = _newest(spark, table, "shard_date", STORED)
+    if not folders:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return spark.read.schema(EVENT_SCHEMA).option("basePath", table).parquet(*folders).select(*EVENT_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, table: str) -> DataFrame:
+    """The rejected rows of each delivery's newest load, with ``reason`` and ``delivery``."""
+    more = StructType().add("reason", "string").add("rejected_shard_date", "string").add("delivery", "string")
+    schema = StructType(EVENT_SCHEMA.fields + more.fields)
+    folders = _newest(spark, table, "delivery", REJECTED)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders) if folders \
+        else spark.createDataFrame([], schema)
+    return rows.withColumn("shard_date", F.col("rejected_shard_date")).select(*EVENT_COLUMNS, "reason", "delivery")
