@@ -32,6 +32,9 @@ SHARD_SYMBOLS = 400_000
 CROWDED_ROWS = 20_000
 CROWDED_SHARE = 10_000
 
+#: Bits of an anchor's hash that are kept: fewer make smaller shuffles, and a chance match only a needless search.
+ANCHOR_BITS = np.int64(-1 << 16)
+
 #: (symbols, holders, places where a whole passage starts, window) -> least holder of an equal passage, for each of these places.
 Index = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
@@ -104,7 +107,10 @@ def first_of_equal(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def listed(docs: DataFrame, passages: Passages) -> DataFrame:
-    """key, doc_id, name, start, passages, known of every segment; a text as a whole is a row with start -1.
+    """key, doc_id, name and at of every segment; a text as a whole is a row with start -1.
+
+    at is start << 32 | passages << 2 | known, one number because these rows make the largest shuffle. known:
+    0 alone with its key in its batch, 1 the first of several there, 2 not the first.
 
     Where documents of one batch share a key, only the first goes to the key's group, for the other batches;
     the others are known to be shared, and go to groups of their own. So no frequent key fills one task.
@@ -117,6 +123,7 @@ def listed(docs: DataFrame, passages: Passages) -> DataFrame:
             for piece in batches_of(batch, most=1_000_000):
                 symbols = Symbols.of(piece.column("text"), passages.words)
                 key, text, start, count = segments(symbols, passages)
+                key &= ANCHOR_BITS
                 long = np.flatnonzero(np.diff(symbols.first) >= passages.window)
                 whole = mixed(names[done + long].view(np.uint64) + np.uint64(1)).view(np.int64)
                 parts.append((np.r_[key, whole], np.r_[text, long] + done, np.r_[start, np.full(len(long), -1)], np.r_[count, np.ones(len(long), np.int64)]))
@@ -127,32 +134,30 @@ def listed(docs: DataFrame, passages: Passages) -> DataFrame:
             shared, first = first_of_equal(key, ids[text])
             apart = shared & ~first
             key[apart] = mixed(names[text[apart]].view(np.uint64) ^ mixed(start[apart].view(np.uint64))).view(np.int64)
-            columns = [key, ids[text], names[text], start.astype(np.int32), count.astype(np.int32), shared.astype(np.int8) + apart]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "doc_id", "name", "start", "passages", "known"])
+            columns = [key, ids[text], names[text], start << 32 | count << 2 | (shared.astype(np.int64) + apart)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "doc_id", "name", "at"])
 
     return docs.where("doc_id is not null").mapInArrow(
-        rows, "key long, doc_id long, name long, start int, passages int, known byte"
+        rows, "key long, doc_id long, name long, at long"
     )
 
 
 def shared_segments(docs: DataFrame, passages: Passages) -> DataFrame:
-    """doc_id, name, copied (a smaller document has the same text) and the segments whose anchor is shared, as start << 32 | passages."""
+    """doc_id, name, copied (a smaller document has the same text) and `at` (see listed) of the segments whose anchor is shared."""
     key = Window.partitionBy("key")
-    whole = F.col("start") < 0
-    # known: 0 alone in its batch, 1 first of several there, 2 not the first.
-    copied = whole & ((F.col("known") == 2) | (F.min("doc_id").over(key) < F.col("doc_id")))
-    shared = (F.col("known") > 0) | (F.min("doc_id").over(key) < F.max("doc_id").over(key))
+    whole, known = F.col("at") < 0, F.col("at").bitwiseAND(3)
+    copied = whole & ((known == 2) | (F.min("doc_id").over(key) < F.col("doc_id")))
+    shared = (known > 0) | (F.min("doc_id").over(key) < F.max("doc_id").over(key))
     kept = listed(docs, passages).withColumn("copied", copied).withColumn("shared", shared)
-    at = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("passages").cast("long"))
     return (
         kept.where(F.when(whole, F.col("copied")).otherwise(F.col("shared")))
         .groupBy("doc_id", "name")
-        .agg(F.max("copied").alias("copied"), F.collect_list(F.when(~whole, at)).alias("segments"))
+        .agg(F.max("copied").alias("copied"), F.collect_list(F.when(~whole, F.col("at"))).alias("segments"))
     )
 
 
 def contents(docs: DataFrame, passages: Passages) -> DataFrame:
-    """key, doc_id, name, start, symbols and content of the listed segments. Content is NULL where a smaller document has all of it."""
+    """key, doc_id, name, at (start << 32 | symbols) and content of the listed segments. Content is NULL where a smaller document has all of it."""
     window = passages.window
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,27 +168,27 @@ def contents(docs: DataFrame, passages: Passages) -> DataFrame:
                 packed = piece.column("segments")
                 text = np.repeat(np.arange(len(ids)), pc.list_value_length(packed).to_numpy(zero_copy_only=False))
                 packed = packed.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                start, count = packed >> 32, (packed & 0xFFFFFFFF) + window - 1
+                start, count = packed >> 32, ((packed & 0xFFFFFFFF) >> 2) + window - 1
                 begin = symbols.first[text] + start
                 spelled = running_sums(symbols.hashes)
                 shared, first = first_of_equal(span_hashes(spelled, begin, begin + count).view(np.int64), ids[text])
                 # The anchor again: the least gram of the segment's first passage.
                 grams = begin[:, None] + np.arange(window - passages.gram + 1)
-                key = span_hashes(spelled, grams.reshape(-1), grams.reshape(-1) + passages.gram).reshape(grams.shape).min(axis=1).view(np.int64)
+                key = span_hashes(spelled, grams.reshape(-1), grams.reshape(-1) + passages.gram).reshape(grams.shape).min(axis=1).view(np.int64) & ANCHOR_BITS
                 covered = shared & ~first
                 data = symbols.data.tobytes()
                 spans = zip(symbols.starts[begin].tolist(), symbols.ends[begin + count - 1].tolist(), covered.tolist())
                 content = [None if out else data[a:b] for a, b, out in spans]
                 key[covered] = mixed(begin[covered].view(np.uint64) + names[text[covered]].view(np.uint64)).view(np.int64)
-                columns = [key, ids[text], names[text], start.astype(np.int32), count.astype(np.int32)]
+                columns = [key, ids[text], names[text], start << 32 | count]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(content, pa.binary())], ["key", "doc_id", "name", "start", "symbols", "content"]
+                    [*map(pa.array, columns), pa.array(content, pa.binary())], ["key", "doc_id", "name", "at", "content"]
                 )
 
     return docs.mapInArrow(rows, SEGMENT_SCHEMA)
 
 
-SEGMENT_SCHEMA = "key long, doc_id long, name long, start int, symbols int, content binary"
+SEGMENT_SCHEMA = "key long, doc_id long, name long, at long, content binary"
 
 
 def single_passages(crowded: DataFrame, passages: Passages) -> DataFrame:
@@ -199,8 +204,8 @@ def single_passages(crowded: DataFrame, passages: Passages) -> DataFrame:
             key = span_hashes(running_sums(symbols.hashes), begin, begin + passages.window).view(np.int64)
             data = symbols.data.tobytes()
             content = [data[a:b] for a, b in zip(symbols.starts[begin].tolist(), symbols.ends[begin + passages.window - 1].tolist())]
-            ids, names, start = (batch.column(c).to_numpy() for c in ("doc_id", "name", "start"))
-            columns = [key, ids[row], names[row], (start[row] + nth).astype(np.int32), np.full(len(row), passages.window, np.int32)]
+            ids, names, at = (batch.column(c).to_numpy() for c in ("doc_id", "name", "at"))
+            columns = [key, ids[row], names[row], ((at[row] >> 32) + nth) << 32 | passages.window]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(content, pa.binary())], batch.schema.names)
 
     return crowded.mapInArrow(rows, SEGMENT_SCHEMA)
@@ -210,40 +215,35 @@ def search_shard(passages: Passages, index: Index) -> Callable[[pa.Table], pa.Ta
     """Spans of symbols that a smaller document holds too, from the segments of one shard."""
     window = passages.window
 
-    def search(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        spans = [table.filter(pc.is_null(table.column("content"))).select(["doc_id", "name", "start", "symbols"])]
-        rows = table.filter(pc.is_valid(table.column("content")))
-        if rows.num_rows:
-            ids, names, start = (rows.column(c).to_numpy() for c in ("doc_id", "name", "start"))
-            coded = rows.column("content").combine_chunks().dictionary_encode()
-            of = coded.indices.to_numpy()
-            least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-            np.minimum.at(least, of, ids)
-            symbols = Symbols.of(coded.dictionary, passages.words)
-            size = np.diff(symbols.first)
-            text = np.repeat(np.arange(len(size)), size)
-            # One place for each symbol and one, of symbol 1, behind each segment, so that no passage runs on into the next.
-            place = np.arange(len(text)) + text
-            coding = np.ones(len(text) + len(size), np.int64)
-            coding[place] = np.unique(symbols.hashes, return_inverse=True)[1] + 2
-            holders = np.repeat(least, size + 1)
-            begins = np.flatnonzero(np.arange(len(text)) + window <= symbols.first[text + 1])
-            holder = np.full(len(text) + 1, np.iinfo(np.int64).max)
-            holder[begins] = index(coding, holders, place[begins], window)
-            # Every segment of every document again, passage by passage.
-            count = size[of] - window + 1
-            row = np.repeat(np.arange(len(of)), count)
-            nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            hit = holder[symbols.first[of[row]] + nth] < ids[row]
-            row, nth = row[hit], nth[hit]
-            new = np.r_[True, (row[1:] != row[:-1]) | (nth[1:] != nth[:-1] + 1)][: len(row)]
-            first = np.flatnonzero(new)
-            length = np.diff(np.r_[first, len(row)]) + window - 1
-            row, nth = row[first], nth[first]
-            columns = [ids[row], names[row], (start[row] + nth).astype(np.int32), length.astype(np.int32)]
-            spans.append(pa.table(dict(zip(["doc_id", "name", "start", "symbols"], columns))))
-        return pa.concat_tables(spans)
+    def search(rows: pa.Table) -> pa.Table:
+        ids, names, start = (rows.column(c).to_numpy() for c in ("doc_id", "name", "at"))
+        start = start >> 32
+        coded = rows.column("content").combine_chunks().dictionary_encode()
+        of = coded.indices.to_numpy()
+        least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+        np.minimum.at(least, of, ids)
+        symbols = Symbols.of(coded.dictionary, passages.words)
+        size = np.diff(symbols.first)
+        text = np.repeat(np.arange(len(size)), size)
+        # One place for each symbol and one, of symbol 1, behind each segment, so that no passage runs on into the next.
+        place = np.arange(len(text)) + text
+        coding = np.ones(len(text) + len(size), np.int64)
+        coding[place] = np.unique(symbols.hashes, return_inverse=True)[1] + 2
+        holders = np.repeat(least, size + 1)
+        begins = np.flatnonzero(np.arange(len(text)) + window <= symbols.first[text + 1])
+        holder = np.full(len(text) + 1, np.iinfo(np.int64).max)
+        holder[begins] = index(coding, holders, place[begins], window)
+        # Every segment of every document again, passage by passage.
+        count = size[of] - window + 1
+        row = np.repeat(np.arange(len(of)), count)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        hit = holder[symbols.first[of[row]] + nth] < ids[row]
+        row, nth = row[hit], nth[hit]
+        new = np.r_[True, (row[1:] != row[:-1]) | (nth[1:] != nth[:-1] + 1)][: len(row)]
+        first = np.flatnonzero(new)
+        length = np.diff(np.r_[first, len(row)]) + window - 1
+        row, nth = row[first], nth[first]
+        return pa.table({"doc_id": ids[row], "name": names[row], "at": (start[row] + nth) << 32 | length})
 
     return search
 
@@ -264,18 +264,20 @@ def repeated_spans(docs: DataFrame, passages: Passages, index: Index) -> DataFra
     searched = F.coalesce(F.size("segments") > 0, F.lit(False)) & ~F.coalesce("copied", F.lit(False))
     marked = stored(marked.withColumn("searched", searched), "marked")
     found = stored(contents(marked.where("searched").select("doc_id", "name", "text", "segments"), passages), "segments")
-    totals = found.agg(F.count("*"), F.sum(F.when(F.col("content").isNotNull(), F.col("symbols")))).first()
+    unsettled = found.where("content is not null")
+    totals = found.agg(F.count("*"), F.sum(F.when(F.col("content").isNotNull(), F.col("at").bitwiseAND(0xFFFFFFFF)))).first()
     most = max(CROWDED_ROWS, totals[0] // CROWDED_SHARE)
     # At most CROWDED_SHARE keys can have that many rows, so every task can hold them.
-    crowded = F.broadcast(found.where("content is not null").groupBy("key").count().where(F.col("count") > most).select("key"))
-    parts = found.join(crowded, "key", "left_anti").union(single_passages(found.where("content is not null").join(crowded, "key", "left_semi"), passages))
+    crowded = F.broadcast(unsettled.groupBy("key").count().where(F.col("count") > most).select("key"))
+    parts = unsettled.join(crowded, "key", "left_anti").union(single_passages(unsettled.join(crowded, "key", "left_semi"), passages))
     shards = max(1, int(totals[1] or 0) // SHARD_SYMBOLS)
     spans = (
-        parts.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+        parts.select(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"), "doc_id", "name", "at", "content")
         .groupBy("shard")
-        .applyInArrow(search_shard(passages, index), "doc_id long, name long, start int, symbols int")
+        .applyInArrow(search_shard(passages, index), "doc_id long, name long, at long")
+        .union(found.where("content is null").select("doc_id", "name", "at"))
         .groupBy("doc_id", "name")
-        .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("symbols").cast("long"))).alias("spans"))
+        .agg(F.collect_list("at").alias("spans"))
     )
     rest = marked.where("not searched").withColumn("spans", F.lit(None).cast("array<bigint>"))
     return marked.where("searched").join(spans, ["doc_id", "name"], "left").unionByName(rest).drop("segments", "searched", "name")
