@@ -1,14 +1,13 @@
 """Quality rules: counts of what junk text is full of, and distance from what a language looks like.
 
 Each language's reference is the sum of the histograms of all its documents: of kinds of characters, and
-of its most common words. A document is compared with every reference by Jensen-Shannon divergence and
-belongs to the nearest. Everything here is a column expression.
+of its most common words. A document is compared with its own language's reference by Jensen-Shannon
+divergence and, if it is far from that, with all others, as its language may be named wrongly. Everything
+here is a column expression.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +28,9 @@ FEWEST_COMMON = 30
 #: Divergence in bits, from 0 to 1, beyond which a document is none of a language's.
 MOST_CHARACTER_DIVERGENCE = 0.08
 MOST_WORD_DIVERGENCE = 0.45
-#: A language has a reference if it holds this share of the documents; so there are 100 references at most.
-LEAST_SHARE = 0.01
+#: What a language's documents must hold together, without the one that holds most, to be a reference: about 2000 words.
+REFERENCE_CHARACTERS = 10_000
+REFERENCE_COMMON = 1000
 
 
 def with_words(docs: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def measured(docs: DataFrame) -> DataFrame:
     ).drop("capitals", "numerals", "marks")
 
 
-def divergence(histogram: Column, total: Column, reference: list[float]) -> Column:
+def divergence(histogram: Column, total: Column, reference: Column) -> Column:
     """Jensen-Shannon divergence in bits between a histogram of counts, with their total, and shares that sum to 1."""
     part = lambda x, middle: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
 
@@ -95,21 +95,21 @@ def divergence(histogram: Column, total: Column, reference: list[float]) -> Colu
         middle = (own + share) / 2
         return (part(own, middle) + part(share, middle)) / 2
 
-    return F.aggregate(F.zip_with(histogram, F.array(*map(F.lit, reference)), term), F.lit(0.0), lambda a, x: a + x)
+    return F.aggregate(F.zip_with(histogram, reference, term), F.lit(0.0), lambda a, x: a + x)
+
+
+def references(counts: DataFrame) -> DataFrame:
+    """language, and shares of characters and common_words over all its documents; NULL where they hold too little."""
 
+    def shares(name: str, size: int, total: str, least: int) -> Column:
+        sums = F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size)))
+        enough = F.sum(total) - F.max(total) >= least
+        return F.when(enough, F.transform(sums, lambda x: x / F.sum(total)))
 
-def references(counts: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Shares of kinds of characters and of common words, over all documents of each language (see LEAST_SHARE)."""
-    width = {"characters": 5, "common_words": len(COMMON_WORDS)}
-    sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}") for name, size in width.items() for i in range(size)]
-    total = counts.count()
-    rows = counts.groupBy("lang").agg(F.count("*").alias("docs"), *sums).where(F.col("docs") >= LEAST_SHARE * total).collect()
-    found = []
-    for row in rows:
-        both = [[row[f"{name}{i}"] or 0 for i in range(size)] for name, size in width.items()]
-        if all(map(sum, both)):
-            found.append(tuple([x / sum(values) for x in values] for values in both))
-    return found
+    return counts.groupBy(F.col("lang").alias("language")).agg(
+        shares("characters", 5, "word_chars", REFERENCE_CHARACTERS).alias("usual_characters"),
+        shares("common_words", len(COMMON_WORDS), "n_common", REFERENCE_COMMON).alias("usual_common_words"),
+    ).where("usual_characters is not null or usual_common_words is not null")
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -117,21 +117,31 @@ def judge(docs: DataFrame) -> DataFrame:
 
     A document fails the base rules with fewer than FEWEST_WORDS words or with more than half of them in
     repeated windows. Others are kept unless their kinds of characters, or their common words where they
-    have enough of them, are far from those of every language. NULL texts have no words. Repeated rows get
-    equal results; other columns but lang are ignored.
+    have enough of them, are far from those of every language. A divergence is NULL, and speaks against no
+    document, where its language has too little text for a reference; documents without a language count as
+    one language. NULL texts have no words. Repeated rows get equal results; other columns but lang are ignored.
     """
     counts = stored(measured(docs), "counts")
-    known = references(counts)
+    known = stored(references(counts), "references")
+    every = known.agg(*(F.collect_list(name).alias(f"all_{name}") for name in ("usual_characters", "usual_common_words")))
+    rows = counts.join(known, F.col("lang").eqNullSafe(F.col("language")), "left").crossJoin(F.broadcast(every))
+    own = lambda name, total: divergence(F.col(name), F.col(total), F.col(f"usual_{name}"))
 
-    def nearest(name: str, total: str, i: int) -> Column:
-        found = [divergence(F.col(name), F.col(total), reference[i]) for reference in known]
-        return reduce(F.least, found, F.lit(1.0)) if known else F.lit(0.0)
+    def nearest(name: str, total: str, own: str, most: float) -> Column:
+        others = F.aggregate(
+            f"all_usual_{name}", F.lit(1.0), lambda least, usual: F.least(least, divergence(F.col(name), F.col(total), usual))
+        )
+        return F.when(F.col(own) > most, others).otherwise(F.col(own))
 
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = counts.select(
+    rows = rows.withColumns({
+        "own_characters": F.when(F.col("n_words") >= FEWEST_WORDS, own("characters", "word_chars")),
+        "own_common": F.when(F.col("n_common") >= FEWEST_COMMON, own("common_words", "n_common")),
+    })
+    judged = rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        F.when(F.col("n_words") >= FEWEST_WORDS, nearest("characters", "word_chars", 0)).alias("character_divergence"),
-        F.when(F.col("n_common") >= FEWEST_COMMON, nearest("common_words", "n_common", 1)).alias("word_divergence"),
+        nearest("characters", "word_chars", "own_characters", MOST_CHARACTER_DIVERGENCE).alias("character_divergence"),
+        nearest("common_words", "n_common", "own_common", MOST_WORD_DIVERGENCE).alias("word_divergence"),
     )
     far = (F.coalesce("character_divergence", F.lit(0.0)) > MOST_CHARACTER_DIVERGENCE) | (
         F.coalesce("word_divergence", F.lit(0.0)) > MOST_WORD_DIVERGENCE

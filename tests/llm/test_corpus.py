@@ -175,6 +175,21 @@ def test_rules_count_and_judge(docs, rows, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_rules_keep_rare_languages(spark):
+    # Made up for the test: nonsense of common words and others, in the manner of three languages.
+    rng = random.Random(7)
+    common = {"en": "the of and to is that it for with was", "de": "der die und das den von zu mit ist nicht", "fr": "le les des du une que est pour dans qui"}
+    filler = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    text = lambda lang: " ".join(w for _ in range(60) for w in (rng.choice(common[lang].split()), rng.choice(filler)))
+    rows = [(i, text("en"), "en") for i in range(4000)] + [(i, text("de"), "de") for i in range(5000, 5030)]
+    rows += [(6000, text("fr"), "fr"), (7000, text("de"), "en"), (7001, text("fr"), "en"), (7002, text("de"), None)]
+    found = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert len(found) == len(rows)
+    # The only French text has nothing to be held against; German under a wrong name is still German; French under a wrong name is like neither.
+    assert found[6000].word_divergence is None and found[7000].word_divergence < 0.45
+    assert [i for i, r in found.items() if not r.kept] == [7001]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(200, 8)).astype(float).tolist()
