@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +88,8 @@ def similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (equal / HASHES - 0.25) / 0.75
 
 
-def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit name of the shingle set, band keys and signature of every document."""
+def sketches(docs: DataFrame, size: int, carried: Sequence[str] = ()) -> DataFrame:
+    """doc_id, n_shingles, a 128-bit name of the shingle set, band keys, signature and carried columns of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -112,13 +112,14 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(counts), pa.array(names[0]), pa.array(names[1]),
-                    pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary()),
+                    pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary()), *map(batch.column, carried),
                 ],
-                ["doc_id", "n_shingles", "name", "name2", "bands", "signature"],
+                ["doc_id", "n_shingles", "name", "name2", "bands", "signature", *carried],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sketch, "doc_id long, n_shingles long, name long, name2 long, bands array<long>, signature binary"
+    kinds = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in carried)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried).mapInArrow(
+        sketch, "doc_id long, n_shingles long, name long, name2 long, bands array<long>, signature binary" + kinds
     )
 
 
@@ -249,8 +250,8 @@ def exact_links(docs: DataFrame, members: DataFrame, classes: DataFrame, size: i
     return placed.join(sets.where(F.length("shingles") > 0), "doc_id").groupBy("bin").applyInArrow(link, "node long, other long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept of every document.
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: int = 80, carried: Sequence[str] = ()) -> DataFrame:
+    """doc_id, n_shingles, component_id, kept and the carried columns of every document.
 
     Words are what blanks, tabs and line ends part, with A-Z in lower case. Two documents are linked when
     they share at least `threshold` percent of their distinct shingles. component_id is the smallest doc_id
@@ -259,7 +260,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: int = 80
     doc_id with several texts counts as one document; rows without a doc_id follow the documents that have
     the same shingles, and stay where there are none. Other columns are ignored.
     """
-    sketched = stored(sketches(docs, shingle_words), "sketches")
+    sketched = stored(sketches(docs, shingle_words, carried), "sketches")
     name = ["n_shingles", "name", "name2"]
     representative = sketched.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("representative"))
     representative = stored(representative, "classes")
@@ -270,6 +271,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: int = 80
     named = representative.join(found, F.col("representative") == F.col("node"), "left").select(
         *name, F.coalesce("component", "representative").alias("component_id")
     )
-    joined = sketched.select("doc_id", *name).join(named, name, "left")
+    joined = sketched.select("doc_id", *name, *carried).join(named, name, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), *carried)

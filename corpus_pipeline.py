@@ -32,11 +32,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and of its repeated rows one."""
-    groups = neardup.near_duplicates(docs).where("kept").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
-    kept = docs.join(groups.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id"))).drop("kept_id")
-    several = F.col("repeated") & F.col("doc_id").isNotNull()
-    return kept.where(~several).union(kept.where(several).dropDuplicates(["doc_id"])).drop("repeated")
+    """One document of each group of near-duplicates, and of its repeated rows one.
+
+    Texts are judged one by one, so different texts of one doc_id, or of none, may stay side by side.
+    """
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    verdicts = neardup.near_duplicates(hashed, carried=["text_hash"]).where("kept")
+    groups = verdicts.groupBy(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).agg((F.count("*") > 1).alias("repeated"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    kept = hashed.join(groups, same).drop("kept_id", "kept_hash", "text_hash")
+    return kept.where("not repeated").union(kept.where("repeated").dropDuplicates(["doc_id", "text"])).drop("repeated")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clickpulse.llm import bpe, byte_repeats, neardup, packing, pii, quality, quality_rules, topk, toxicity, word_repeats
 from clickpulse.llm.fm_index import least_holder as fm_least_holder
 from clickpulse.llm.suffix_array import least_holder, suffix_array
@@ -113,6 +114,17 @@ def test_near_duplicates_equal_all_pairs(docs, rows, nothing, size):
     assert size > 1 or neardup.near_duplicates(nothing).count() == 0
 
 
+def test_pipeline_judges_each_text_of_a_doc_id(spark):
+    rng = random.Random(9)
+    a, b, c, d, e, f = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(6))
+    stay = [(0, a), (1, b), (2, c), (2, d), (None, e), (None, f)]
+    rows = [*stay, (1, a), (2, d), (None, a), (None, e)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert bag((r.doc_id, r.text) for r in left.collect()) == bag(stay)
+
+
 def test_repeated_words_equal_brute_force(docs, rows, nothing):
     found = word_repeats.without_repeated_words(docs)
     sha = lambda s, gone: hashlib.sha256(" ".join(w for w, out in zip(s, gone) if not out).encode()).hexdigest()
