@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, byte_repeats, neardup, packing, pii, quality, quality_rules, topk, toxicity, word_repeats
+from clickpulse.llm import bpe, byte_repeats, neardup, packing, pii, quality, quality_rules
+from clickpulse.llm import periodic_runs, resampling, topk, toxicity, warc, word_repeats
 from clickpulse.llm.labelled import fold
+from clickpulse.llm.storage import shared_folder
 
 
 def tokenizer_file(name: str) -> str:
@@ -77,3 +80,36 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based quality counts and verdict of every document."""
     return quality_rules.judge(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives say of every page, after the pages are written to new archives in the shared folder."""
+    folder = f"{shared_folder(spark).rstrip('/')}/archives-{uuid4().hex}"
+    warc.write_archives(table(spark, data_dir, "pages"), folder)
+    page_id = lambda name: F.substring_index(name, ":", -1).try_cast("long")
+    return warc.read_archives(spark, folder).select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of every document by its likeness to the benchmark texts, and the ranks of the quarter drawn."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of each document, its longest one, and checksums of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda run: F.concat(run.start, F.lit(","), run.length, F.lit(","), run.period, F.lit("\n")))
+    order = F.transform("runs", lambda run: F.struct(run.length.alias("length"), -run.start, -run.period, run.alias("run")))
+    found = found.withColumn("longest", F.array_max(order).run)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
