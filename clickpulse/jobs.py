@@ -33,9 +33,12 @@ from clickpulse.defaults import DEFAULT_END, DEFAULT_LIVE_DAY, DEFAULT_MINUTES,
 from clickpulse.settings import DEFAULT_SETTINGS, Settings
 from clickpulse.sources import publish
 from clickpulse.sources.export import read_events, read_report_requests, scan_day, scan_range
+from clickpulse.sources.files import remove
 from clickpulse.sources.ingest import load_delivery, read_stored
+from clickpulse.sources.versions import TableVersions
 from clickpulse.streaming.ingest import start_event_ingest
 from clickpulse.streaming.live import merge_partials, start_live_stream
+from clickpulse.streaming.service import served_days, start_live_service
 
 WEB_EVENTS = "web_events.parquet"
 LIVE_EVENTS = "live_events.parquet"
@@ -83,8 +86,7 @@ def normalized_once(spark: SparkSession, scan: DataFrame, settings: Settings) ->
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        place = spark._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        remove(spark, path)
 
 
 def published(spark: SparkSession, name: str, df: DataFrame, report: str | None = None,
@@ -448,3 +450,40 @@ live_sessions_stream = _live_stream_job("live_sessions")
 live_devices_stream = _live_stream_job("live_devices")
 live_regions_stream = _live_stream_job("live_regions")
 live_visitors_stream = _live_stream_job("live_visitors")
+
+
+def live_report_service(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES,
+                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Take in all files that have landed, and tell what the five live tables of every day hold now."""
+    source = f"{data_dir.rstrip('/')}/{LIVE_EVENTS}"
+    tag = _tag(source, minutes, settings)
+    root = f"{table_root(spark)}/live_report_service_{tag}"
+    start_live_service(spark, source, root, f"{checkpoint_root(spark)}/live_report_service_{tag}", minutes,
+                       settings).awaitTermination()
+
+    def held(day, tables, report):
+        return lambda: (day, report, *tables.read(report).agg(F.count("*"), F.max("fromTIME")).first())
+
+    rows = _run_many([held(day, tables, report) for day, tables in served_days(spark, root).items() for report in LIVE])
+    return spark.createDataFrame(rows, "shard_date string, report string, rows bigint, latest string")
+
+
+def report_versions(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                    ends: tuple[str, ...] = ("20261130", "20261231", "20270109"), keep: int = 2,
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish the range reports up to each date in turn as one version, and tell what the kept versions hold."""
+    tables = TableVersions(spark, f"{table_root(spark)}/report_versions/{uuid4().hex}")
+    names = [name for name in HISTORICAL if name.endswith("_range")]
+    dates = {}
+    with normalized_once(spark, _scan(spark, data_dir, start, max(ends)), settings) as events:
+        for end in ends:
+            scan, args = scan_range(events, start, end), ReportArgs(start=start, end=end)
+            dates[tables.publish({name: build_report(name, scan, args, settings) for name in names})] = end
+            tables.keep(keep)
+
+    def held(number, report):
+        total = F.coalesce(F.sum("AU"), F.lit(0))
+        return lambda: (number, report, dates[number], *tables.read(report, number).agg(F.count("*"), total).first())
+
+    rows = _run_many([held(number, report) for number in tables.numbers() for report in names])
+    return spark.createDataFrame(rows, "version int, report string, end_date string, rows bigint, AU_total bigint")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from clickpulse.sources.files import found
 
 BAD_SHARD_DATE = "bad_shard_date"
 NULL_TIMESTAMP = "null_timestamp"
@@ -54,13 +55,6 @@ def split_delivery(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored, quarantined
 
 
-def _found(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match a glob pattern, in the file system that holds them."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
-    return [status.getPath().toString() for status in found or []]
-
-
 def _load_number(path: str) -> int:
     return int(path.rpartition("/load=")[2].partition("/")[0])
 
@@ -80,14 +74,14 @@ def load_delivery(events: DataFrame, table: str, delivery: str) -> None:
         F.lit(delivery).alias("delivery"),
         F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(STORED)).alias("kind"),
         F.when(real_yyyymmdd(shard), shard).otherwise(F.lit("none")).alias("shard_date"))
-    numbers = map(_load_number, _found(events.sparkSession, f"{table}/load=*"))
+    numbers = map(_load_number, found(events.sparkSession, f"{table}/load=*"))
     rows.write.partitionBy("delivery", "kind", "shard_date").parquet(f"{table}/load={max(numbers, default=0) + 1}")
 
 
 def _newest(spark: SparkSession, table: str, depth: str, kind: str) -> list[str]:
     """Shard folders of a kind in the newest finished load of each shard (``shard_date``) or ``delivery``."""
-    finished = {_load_number(path) for path in _found(spark, f"{table}/load=*/_SUCCESS")}
-    folders = [path for path in _found(spark, f"{table}/load=*/delivery=*/kind=*/shard_date=*")
+    finished = {_load_number(path) for path in found(spark, f"{table}/load=*/_SUCCESS")}
+    folders = [path for path in found(spark, f"{table}/load=*/delivery=*/kind=*/shard_date=*")
                if _load_number(path) in finished]
 
     def value(path: str) -> str:
