@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.operators import approx
+from clickpulse.operators import approx, restatement, visitor_paths
 from clickpulse.operators.frequency import visit_ordinals as _visit_ordinals
 from clickpulse.plans import sessions
 from clickpulse.plans.normalize import flat_params, normalize, normalized_events as _normalized_events
@@ -239,6 +239,20 @@ def session_duration_histogram(spark: SparkSession, data_dir: str, start: str =
     return published(spark, "session_duration_histogram", sessions.duration_histogram(norm))
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                      end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many of the users who were new on a day come back on each later day."""
+    norm = normalize(_scan(spark, data_dir, start, end), settings)
+    return published(spark, "retention_cohorts", visitor_paths.retention_cohorts(norm))
+
+
+def entry_exit_pages(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                     end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Where sessions enter and leave the site, and how many of those entering a page go on to engage."""
+    norm = normalize(_scan(spark, data_dir, start, end), settings)
+    return published(spark, "entry_exit_pages", visitor_paths.entry_exit_pages(norm))
+
+
 def visit_ordinals(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                    end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each active user's n-th active day within the range."""
@@ -285,6 +299,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str, start: str = DEFAU
 # ---------------------------------------------------------------- publishing and batches
 
 DERBY_MEMORY_URL = "jdbc:derby:memory:clickpulse;create=true"
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
 def publish_report_table(spark: SparkSession, data_dir: str, url: str = DERBY_MEMORY_URL,
@@ -297,7 +312,7 @@ def publish_report_table(spark: SparkSession, data_dir: str, url: str = DERBY_ME
     """
     props = dict(properties or {})
     if url.startswith("jdbc:derby:"):
-        props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+        props.setdefault("driver", DERBY_DRIVER)
     rows = build_report(report, _scan(spark, data_dir, start, end), ReportArgs(start=start, end=end))
     publish.publish_jdbc(rows, url, report, props)
     return publish.read_jdbc(spark, url, report, props)
@@ -344,6 +359,36 @@ def live_report_refresh(spark: SparkSession, data_dir: str, day: str = DEFAULT_L
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
+def publish_all_reports(spark: SparkSession, data_dir: str, database: publish.Database | None = None,
+                        start: str = DEFAULT_START, end: str = DEFAULT_END, period: str = DEFAULT_PERIOD,
+                        day: str = DEFAULT_LIVE_DAY, minutes: int = DEFAULT_MINUTES,
+                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish every report to the database's table of its name, and tell what the tables hold.
+
+    Executors write the tables beside the old ones; when all are complete, they replace the old ones
+    together.  The default database is an embedded one in this process's memory, for a trial run.
+    """
+    database = database or publish.Database(DERBY_MEMORY_URL, {"driver": DERBY_DRIVER})
+    args = ReportArgs(start=start, end=end, period=period, day=day, minutes=minutes)
+
+    def staged(name, events):
+        return lambda: publish.stage_table(build_report(name, events, args, settings), database, name)
+
+    with (normalized_once(spark, _scan(spark, data_dir, start, end), settings) as web,
+          normalized_once(spark, scan_day(live_events(spark, data_dir), day), settings) as live):
+        _run_many([staged(name, web) for name in HISTORICAL] + [staged(name, live) for name in LIVE])
+    publish.swap_staged(spark, database, [*HISTORICAL, *LIVE])
+
+    def held(name):
+        def read():
+            table = publish.read_jdbc(spark, database.url, publish.quoted(spark, database.url, name), database.properties)
+            return name, ",".join(table.columns), table.count()
+        return read
+
+    return spark.createDataFrame(_run_many([held(name) for name in (*HISTORICAL, *LIVE)]),
+                                 "report string, column_names string, rows bigint")
+
+
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity and first rejection reason of every request; rejects quarantined."""
     checked = validate_requests(read_report_requests(spark, f"{data_dir.rstrip('/')}/{REPORT_REQUESTS}"))
@@ -487,3 +532,11 @@ def report_versions(spark: SparkSession, data_dir: str, start: str = DEFAULT_STA
 
     rows = _run_many([held(number, report) for number in tables.numbers() for report in names])
     return spark.createDataFrame(rows, "version int, report string, end_date string, rows bigint, AU_total bigint")
+
+
+def nightly_restatement(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                        end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Take in the shards delivered since the last run, and tell how each one moved the days it touched."""
+    root = f"{table_root(spark)}/daily_figures_{_tag(data_dir.rstrip('/'), start, settings)}"
+    restatement.take_in_shards(normalize(_scan(spark, data_dir, start, end), settings), root)
+    return restatement.restatements(spark, root).where(F.col("shard_date").between(start, end))
