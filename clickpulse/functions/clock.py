@@ -10,6 +10,8 @@ Labels are formatted only after aggregation, from minima and maxima.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ US_PER_HOUR = 60 * US_PER_MINUTE
 US_PER_DAY = 24 * US_PER_HOUR
 
 
+def utc_day(now: datetime | None = None) -> str:
+    """``yyyyMMdd`` of a moment in UTC, by default the present one: the shard that a live report reads."""
+    return (now or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y%m%d")
+
+
 def floor_div(col: Column, n: int) -> Column:
     """Integer floor of ``col / n`` for a positive constant ``n``."""
     return ((col - F.pmod(col, F.lit(n))) / F.lit(n)).cast("long")

@@ -16,12 +16,15 @@ import hashlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpulse.functions.clock import utc_day
 from clickpulse.operators import approx, restatement, visitor_paths
 from clickpulse.operators.frequency import visit_ordinals as _visit_ordinals
 from clickpulse.plans import sessions
@@ -139,14 +142,14 @@ def _historical_job(report: str, corrected: bool = False):
 def _live_job(report: str, corrected: bool = False):
     name = f"{report}_corrected" if corrected else report
 
-    def job(spark: SparkSession, data_dir: str, day: str = DEFAULT_LIVE_DAY,
+    def job(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_LIVE_DAY,
             minutes: int = DEFAULT_MINUTES, settings: Settings = DEFAULT_SETTINGS,
             database: publish.Database | None = None) -> DataFrame:
-        args = ReportArgs(day=day, minutes=minutes, corrected=corrected)
+        args = ReportArgs(day=day or utc_day(), minutes=minutes, corrected=corrected)
         return run_live(spark, data_dir, report, args, table=name, settings=settings, database=database)
 
     job.__name__ = job.__qualname__ = name
-    job.__doc__ = f"Run the {name} report over the intraday shard of ``day`` and replace its table."
+    job.__doc__ = f"Run the {name} report over the intraday shard of ``day`` (None: today in UTC) and replace its table."
     return job
 
 
@@ -344,19 +347,60 @@ def historical_report_suite(spark: SparkSession, data_dir: str, start: str = DEF
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
-def live_report_refresh(spark: SparkSession, data_dir: str, day: str = DEFAULT_LIVE_DAY,
+def refresh_live_tables(events: DataFrame, day: str | None = None, minutes: int = DEFAULT_MINUTES,
+                        settings: Settings = DEFAULT_SETTINGS, database: publish.Database | None = None,
+                        now: datetime | None = None) -> dict[str, DataFrame]:
+    """Replace the five live tables by those of a day's rows so far, and return them by report.
+
+    A scheduled run names no day and takes the present one in UTC; ``now`` sets another clock.
+    """
+    spark, args = events.sparkSession, ReportArgs(day=day or utc_day(now), minutes=minutes)
+
+    def task(name):
+        return lambda: (name, run_live(spark, "", name, args, settings=settings, events=shared, database=database))
+
+    with normalized_once(spark, scan_day(events, args.day), settings) as shared:
+        return dict(_run_many([task(n) for n in LIVE]))
+
+
+def live_report_refresh(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_LIVE_DAY,
                         minutes: int = DEFAULT_MINUTES, settings: Settings = DEFAULT_SETTINGS,
                         database: publish.Database | None = None) -> DataFrame:
-    """Recompute and replace the five live tables from all rows of the day so far."""
-    args = ReportArgs(day=day, minutes=minutes)
+    """Recompute and replace the five live tables from all rows of the day (None: today in UTC) so far."""
+    tables = refresh_live_tables(live_events(spark, data_dir), day, minutes, settings, database)
+    return spark.createDataFrame([(name, table.count()) for name, table in tables.items()], "report string, rows bigint")
 
-    def task(name):
-        return lambda: (name, run_live(spark, data_dir, name, args, settings=settings, events=events,
-                                       database=database).count())
 
-    with normalized_once(spark, scan_day(live_events(spark, data_dir), day), settings) as events:
-        rows = _run_many([task(n) for n in LIVE])
-    return spark.createDataFrame(rows, "report string, rows bigint")
+METRICS = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
+
+
+def correction_impact(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                      period: str = DEFAULT_PERIOD, day: str = DEFAULT_LIVE_DAY, minutes: int = DEFAULT_MINUTES,
+                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How far corrected counting moves the number of rows and the totals of every report.
+
+    Both ways of counting read the same stored rows; each corrected table is published as ``report_corrected``.
+    """
+    args = ReportArgs(start=start, end=end, period=period, day=day, minutes=minutes)
+
+    def totals(table):
+        metrics = [name for name in METRICS if name in table.columns]
+        sums = [F.coalesce(F.sum(name), F.lit(0)).cast("double").alias(name) for name in metrics]
+        return table.agg(F.count("*").cast("double").alias("ROWS"), *sums).first().asDict()
+
+    def task(name, events):
+        def run():
+            corrected = build_report(name, events, replace(args, corrected=True), settings)
+            after = totals(published(spark, f"{name}_corrected", corrected, report=name))
+            before = totals(build_report(name, events, args, settings))
+            return [(name, metric, before[metric], after[metric]) for metric in before]
+        return run
+
+    with (normalized_once(spark, _scan(spark, data_dir, start, end), settings) as web,
+          normalized_once(spark, scan_day(live_events(spark, data_dir), day), settings) as live):
+        found = _run_many([task(name, web) for name in HISTORICAL] + [task(name, live) for name in LIVE])
+    return spark.createDataFrame([row for rows in found for row in rows],
+                                 "report string, metric string, default_total double, corrected_total double")
 
 
 def publish_all_reports(spark: SparkSession, data_dir: str, database: publish.Database | None = None,

@@ -5,7 +5,7 @@ hour for the dashboard); ``toTIME`` is exclusive for N-minute buckets and
 ``HH59`` for hours.  The newest bucket that has rows is withheld as still
 open, even if it ended long ago, so one bucket of data gives no rows.  That
 step runs on the aggregated buckets (a day's worth), never over raw events.  Live ``AU`` counts distinct non-NULL user
-ids whatever ``is_active_user`` says.
+ids whatever ``is_active_user`` says.  Corrected mode also scans rows with no parameters.
 
 Each report is split into ``partial`` - an aggregation to (bucket, value,
 session, user) rows that merges exactly across any split of the input - and
@@ -88,11 +88,11 @@ def _started() -> Column:
     return (F.col("event_name") == F.lit("session_start")).alias("_started")
 
 
-def dashboard_report() -> LiveReport:
+def dashboard_report(corrected: bool = False) -> LiveReport:
     """Active users, page views and started sessions per closed local hour."""
 
     def partial(norm: DataFrame) -> DataFrame:
-        rows = _scanned(norm).select(bucket_start(HOUR), "user_pseudo_id", "session_key",
+        rows = _scanned(norm, corrected).select(bucket_start(HOUR), "user_pseudo_id", "session_key",
                                      "page_view_hits", _started())
         return rows.groupBy("_bucket", "session_key", "user_pseudo_id").agg(
             F.sum("page_view_hits").alias("_pv"), F.max("_started").alias("_started"))
@@ -108,7 +108,7 @@ def dashboard_report() -> LiveReport:
     return LiveReport("live_dashboard", partial, final)
 
 
-def sessions_report(minutes: int = 30) -> LiveReport:
+def sessions_report(minutes: int = 30, corrected: bool = False) -> LiveReport:
     """Started sessions per closed N-minute bucket."""
     check_minutes(minutes)
 
@@ -116,7 +116,7 @@ def sessions_report(minutes: int = 30) -> LiveReport:
         # Rows other than session starts keep a NULL key: they mark their
         # bucket as having data without adding a session.
         started = F.when(F.col("event_name") == F.lit("session_start"), F.col("session_key"))
-        return _scanned(norm).select(bucket_start(minutes), started.alias("session_key")).distinct()
+        return _scanned(norm, corrected).select(bucket_start(minutes), started.alias("session_key")).distinct()
 
     def final(parts: DataFrame) -> DataFrame:
         agg = parts.groupBy("_bucket").agg(F.countDistinct("session_key").alias("SESSIONS"))
@@ -125,7 +125,7 @@ def sessions_report(minutes: int = 30) -> LiveReport:
     return LiveReport("live_sessions", partial, final)
 
 
-def users_by_report(name: str, dim: str, minutes: int = 30, keep: Column | None = None) -> LiveReport:
+def users_by_report(name: str, dim: str, minutes: int = 30, corrected: bool = False, keep: Column | None = None) -> LiveReport:
     """Distinct users per closed bucket and value of ``dim`` (NULL is a value).
 
     The bucket withheld is the newest one of any value, after ``keep``.
@@ -133,7 +133,7 @@ def users_by_report(name: str, dim: str, minutes: int = 30, keep: Column | None
     check_minutes(minutes)
 
     def partial(norm: DataFrame) -> DataFrame:
-        rows = _scanned(norm)
+        rows = _scanned(norm, corrected)
         if keep is not None:
             rows = rows.where(keep)
         return rows.select(bucket_start(minutes), dim, "user_pseudo_id").distinct()
@@ -145,15 +145,14 @@ def users_by_report(name: str, dim: str, minutes: int = 30, keep: Column | None
     return LiveReport(name, partial, final)
 
 
-def devices_report(minutes: int = 30) -> LiveReport:
-    return users_by_report("live_devices", "category", minutes)
+def devices_report(minutes: int = 30, corrected: bool = False) -> LiveReport:
+    return users_by_report("live_devices", "category", minutes, corrected)
 
 
-def regions_report(minutes: int = 30, country: str | None = None,
-                   settings: Settings = DEFAULT_SETTINGS) -> LiveReport:
+def regions_report(minutes: int = 30, corrected: bool = False, settings: Settings = DEFAULT_SETTINGS) -> LiveReport:
     """Users per region of one country; the country filter runs first."""
-    keep = F.col("country") == F.lit(country or settings.live_country)
-    return users_by_report("live_regions", "region", minutes, keep)
+    keep = F.col("country") == F.lit(settings.live_country)
+    return users_by_report("live_regions", "region", minutes, corrected, keep)
 
 
 def visitors_report(minutes: int = 30, corrected: bool = False) -> LiveReport:
@@ -200,24 +199,3 @@ def visitors_report(minutes: int = 30, corrected: bool = False) -> LiveReport:
                        [F.desc("fromTIME"), F.asc("newVSreturn")])
 
     return LiveReport("live_visitors_corrected" if corrected else "live_visitors", partial, final)
-
-
-def live_dashboard(norm: DataFrame) -> DataFrame:
-    return dashboard_report().run(norm)
-
-
-def live_sessions(norm: DataFrame, minutes: int = 30) -> DataFrame:
-    return sessions_report(minutes).run(norm)
-
-
-def live_devices(norm: DataFrame, minutes: int = 30) -> DataFrame:
-    return devices_report(minutes).run(norm)
-
-
-def live_regions(norm: DataFrame, minutes: int = 30, country: str | None = None,
-                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    return regions_report(minutes, country, settings).run(norm)
-
-
-def live_visitors(norm: DataFrame, minutes: int = 30, corrected: bool = False) -> DataFrame:
-    return visitors_report(minutes, corrected).run(norm)

@@ -71,6 +71,12 @@ def normalize(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
     return base
 
 
+def page_hits(norm: DataFrame) -> DataFrame:
+    """One row for each ``page_location`` entry with a value, with the event's fields and the entry's page."""
+    pages = F.transform("page_locations", text.page_of)
+    return norm.withColumn("page", F.explode(F.filter(pages, lambda page: page.isNotNull())))
+
+
 def normalized_events(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Public form of the normalised table, with local time as TIMESTAMP_NTZ."""
     n = normalize(events, settings)

@@ -33,11 +33,16 @@ SESSION_SUMMARY_SQL = (
     f"bool_or(event_name = 'session_start') AS started, bool_or(engaged) AS engaged "
     f"FROM ({_SCANNED}) WHERE k IS NOT NULL GROUP BY k")
 
-FIRST_ENGAGED_EVENTS_SQL = (
-    f"SELECT k AS session_key, event_timestamp, NOT engaged OR k IS NULL AS phantom FROM ("
-    f"SELECT k, event_timestamp, engaged, ROW_NUMBER() OVER (PARTITION BY CASE WHEN engaged THEN k END "
-    f"ORDER BY event_timestamp, k NULLS FIRST) AS rn FROM ({_SCANNED})) "
-    f"WHERE rn = 1 AND k IS NOT NULL")
+# Each engaged session counts at its first engaged event. The earliest of all other events counts once more,
+# unless an event without a key shares its moment.
+FIRST_ENGAGED_EVENTS_SQL = f"""
+WITH scanned AS ({_SCANNED}), other AS (SELECT * FROM scanned WHERE NOT engaged OR k IS NULL)
+SELECT k AS session_key, min(event_timestamp) AS event_timestamp, false AS phantom
+FROM scanned WHERE engaged AND k IS NOT NULL GROUP BY k
+UNION ALL
+SELECT min(k), min(event_timestamp), true
+FROM other WHERE event_timestamp = (SELECT min(event_timestamp) FROM other) HAVING count(*) = count(k) AND count(*) > 0
+"""
 
 VISIT_ORDINALS_SQL = (
     f"SELECT active_user, event_date, CAST(DENSE_RANK() OVER (PARTITION BY active_user ORDER BY event_date) "

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import text
+from clickpulse.functions.periods import parse_period
 from clickpulse.operators import audience as aud
 from clickpulse.operators import frequency as freq
 from clickpulse.operators import live
 from clickpulse.operators import profile as prof
 from clickpulse.operators import traffic as trf
-from clickpulse.plans.normalize import normalize
+from clickpulse.plans.normalize import normalize, page_hits
 from clickpulse.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -52,10 +53,6 @@ def _search(settings: Settings) -> Column:
     return F.col("medium").isin(*settings.search_media)
 
 
-def _has_page(settings: Settings) -> Column:
-    return F.col("page").isNotNull()
-
-
 # family -> (dimension columns, label grain, row filter)
 _AUDIENCE = {
     "visitor": ([], "hour", None),
@@ -65,7 +62,7 @@ _AUDIENCE = {
     "channel": (["medium"], "day", None),
     "search": (["source"], "day", _search),
     "region": (["country", "region"], "day", None),
-    "page": (["page"], "hour", _has_page),
+    "page": (["page"], "hour", None),
 }
 
 _TRAFFIC = {
@@ -88,16 +85,11 @@ def _prepared(scan: DataFrame, settings: Settings, keep, extra: dict[str, Column
     return norm
 
 
-# Corrected per-period reports label each row at its period's own grain.
-CORRECTED_PERIOD_GRAIN = {"%F": "day", "%F%H": "hour"}
-
-
 def _grain(default: str, args: ReportArgs, with_period: bool) -> str:
+    """Corrected per-period reports label each row at its period's own grain."""
     if not (args.corrected and with_period):
         return default
-    if args.period not in CORRECTED_PERIOD_GRAIN:
-        raise ValueError(f"corrected per-period reports take %F or %F%H, not {args.period!r}")
-    return CORRECTED_PERIOD_GRAIN[args.period]
+    return "hour" if {"%H", "%M"} & set(parse_period(args.period)) else "day"
 
 
 def _audience_builder(family: str, with_period: bool):
@@ -109,7 +101,7 @@ def _audience_builder(family: str, with_period: bool):
                                 args.period if with_period else None, args.corrected)
         dims, grain, keep = _AUDIENCE[family]
         grain = _grain(grain, args, with_period)
-        norm = _prepared(scan, settings, keep)
+        norm = page_hits(normalize(scan, settings)) if family == "page" else _prepared(scan, settings, keep)
         return aud.audience(norm, dims, grain, args.period if with_period else None, args.corrected)
     return build
 
@@ -162,16 +154,14 @@ def _live_builder(name: str):
 
 
 def live_report(name: str, args: ReportArgs, settings: Settings = DEFAULT_SETTINGS) -> live.LiveReport:
-    if args.corrected and name != "live_visitors":
-        raise ValueError(f"{name} has no corrected counting")
     if name == "live_dashboard":
-        return live.dashboard_report()
+        return live.dashboard_report(args.corrected)
     if name == "live_sessions":
-        return live.sessions_report(args.minutes)
+        return live.sessions_report(args.minutes, args.corrected)
     if name == "live_devices":
-        return live.devices_report(args.minutes)
+        return live.devices_report(args.minutes, args.corrected)
     if name == "live_regions":
-        return live.regions_report(args.minutes, settings=settings)
+        return live.regions_report(args.minutes, args.corrected, settings)
     if name == "live_visitors":
         return live.visitors_report(args.minutes, args.corrected)
     raise KeyError(name)

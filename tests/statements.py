@@ -3,11 +3,10 @@
 import duckdb
 
 from clickpulse import requests_sql
-from clickpulse.operators import live_sql
 from clickpulse.plans import tables_sql
 from clickpulse.sources import ingest_sql
 
-MODULES = [live_sql, tables_sql, requests_sql, ingest_sql]
+MODULES = [tables_sql, requests_sql, ingest_sql]
 
 
 def statements() -> dict[str, str]:

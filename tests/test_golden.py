@@ -1,7 +1,10 @@
 """Reports on the hand-checked fixture, in the default and corrected modes."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickpulse.operators.approx import approx_page_users
+from clickpulse.plans.normalize import normalize
 from clickpulse.reports import ReportArgs, build_report
 from clickpulse.sources.export import scan_day, scan_range
 from tests.golden import GOLDEN_ROWS, golden_events
@@ -125,5 +128,20 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, name):
 def test_corrected_periods_label_at_their_grain(spark):
     rows = run(spark, "browser_period", WITHOUT_11, period="%F%H", corrected=True)
     assert ("Chrome", "202405010100", "202405010159", 1, 0.0) in rows
-    with pytest.raises(ValueError):
-        run(spark, "browser_period", WITHOUT_11, period="%U", corrected=True)
+    # By day: Chrome on one day; by week, month or year also one label for Safari's two days.
+    for period, count in (("%U", 3), ("%Y%m", 3), ("%F", 4), ("%H", 6)):
+        rows = run(spark, "browser_period", WITHOUT_11, period=period, corrected=True)
+        assert len(rows) == count and all(r[1].endswith("00") and r[2].endswith("59") for r in rows)
+        assert all(r[1].endswith("0000") and r[2].endswith("2359") for r in rows) == (period != "%H")
+
+
+def test_every_page_entry_is_a_hit(spark):
+    # Made up: one event names two pages, one of them twice, and a page without a value.
+    entry = lambda url: F.struct(F.lit("page_location").alias("key"), F.struct(F.lit(url).cast("string").alias("string_value"), F.lit(None).cast("long").alias("int_value")).alias("value"))
+    more = F.array(*map(entry, ["/second?a", "/second", None]))
+    events = golden_events(spark, GOLDEN_ROWS[1:2]).withColumn("event_params", F.concat("event_params", more))
+    label = ("202405010000", "202405010059", 1, 0.0)
+    for name, args in (("page_period", {}), ("page_range", {}), ("page_range", {"corrected": True})):
+        found = build_report(name, events, ReportArgs(start="20240501", end="20240502", **args)).collect()
+        assert sorted(map(tuple, found)) == [("/home", *label), ("/second", *label)]
+    assert approx_page_users(normalize(events)).count() == 2

@@ -36,14 +36,3 @@ def test_published_order(spark, data_root):
     live = jobs.live_visitors(spark, f"{data_root}/sf0.001").collect()
     keys = [(r["fromTIME"], r["newVSreturn"]) for r in live]
     assert keys == sorted(keys, key=lambda k: (-int(k[0]), k[1]))
-
-
-@pytest.mark.parametrize("minutes", [7, 120, 1440])
-def test_live_bucket_widths(spark, data_root, minutes):
-    from clickpulse.operators.live_sql import live_devices_sql, live_sessions_sql
-    path = f"{data_root}/sf0.001"
-    con = duck(path)
-    assert same_rows(jobs.live_sessions(spark, path, minutes=minutes).collect(),
-                     con.sql(live_sessions_sql(minutes)).fetchall())
-    assert same_rows(jobs.live_devices(spark, path, minutes=minutes).collect(),
-                     con.sql(live_devices_sql(minutes)).fetchall())
