@@ -33,7 +33,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             ids = [
-                encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4", copy=False).tobytes() + end
+                encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4", copy=False).tobytes() + end
                 for text in batch.column("text").to_pylist()
             ]
             counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -91,7 +91,8 @@ def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBat
 def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pack all documents into sequences of `length` tokens; one row for each piece of a document.
 
-    Each document is its tokens followed by end_id; a NULL or empty text is that token alone. A piece
+    Each document is its tokens followed by end_id; a NULL or empty text is that token alone. Special tokens that
+    a text spells out count as such, as they do for the tokenizers library. A piece
     says where it lies in its document (start) and in its sequence (sequence_id, offset), and holds its
     ids as little-endian uint32 with their CRC-32. Pieces fill every sequence but the last without gaps.
     Repeated rows are packed as often as they occur; an empty table gives no rows; other columns are ignored.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +26,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def powers_up_to(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(int(BASE), -1, 2**64))
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full((1 << bits) - 1, base, np.uint64)]) for base in (BASE, inverse))
+def power_table(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """base ** i and base ** (65536 * i) modulo 2 ** 64, for every i below 65536."""
+    steps = (base, pow(base, 1 << 16, 2**64))
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full((1 << 16) - 1, step, np.uint64)]) for step in steps)
 
 
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE ** i and BASE ** -i modulo 2 ** 64, for every i below length."""
-    up, down = powers_up_to(max(20, int(length).bit_length()))
-    return up[:length], down[:length]
+#: Together these give the power of any place in a text of up to 4 GB.
+UP, DOWN = power_table(int(BASE)), power_table(pow(int(BASE), -1, 2**64))
 
 
 @dataclass
@@ -62,12 +59,17 @@ class Texts:
 
 def running_sums(values: np.ndarray) -> np.ndarray:
     """Sums of the values before each place, each value weighted by its place; see span_hashes."""
-    return np.r_[np.uint64(0), np.cumsum(values * powers(len(values))[0])]
+    low, high = UP
+    sums = np.zeros(len(values) + 1, np.uint64)
+    for part, factor in zip(range(0, len(values), len(low)), high):
+        sums[part + 1 : part + len(low) + 1] = values[part : part + len(low)] * low[: len(values) - part] * factor
+    return np.cumsum(sums, out=sums)
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans from starts to ends, equal for equal content wherever it stands."""
-    return mixed((sums[ends] - sums[starts]) * powers(len(sums))[1][starts] + (ends - starts).astype(np.uint64))
+    low, high = DOWN
+    return mixed((sums[ends] - sums[starts]) * low[starts & 0xFFFF] * high[starts >> 16] + (ends - starts).astype(np.uint64))
 
 
 @dataclass
@@ -92,7 +94,7 @@ class Words:
         return cls(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, texts.bounds))
 
 
-def batches_of(batch: pa.RecordBatch, column: str = "text", most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def batches_of(batch: pa.RecordBatch, column: str = "text", most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in slices whose texts hold about `most` bytes at most; a longer text comes alone."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     start = 0

@@ -38,8 +38,9 @@ def ranks_of_json_file(data: bytes) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def json_encoding(data: bytes) -> tiktoken.Encoding:
-    """An encoder for the JSON file's vocabulary; special tokens in a text are ordinary text to it."""
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of_json_file(data), special_tokens={})
+    """An encoder for the JSON file's vocabulary and its special tokens, which a text may spell out."""
+    special = {token["content"]: token["id"] for token in json.loads(data)["added_tokens"]}
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of_json_file(data), special_tokens=special)
 
 
 def read_file(path: str) -> bytes:

@@ -32,7 +32,7 @@ def made_up_texts():
     near = base.split()
     near[60] = "changed"
     rows = [base, base, " ".join(near), base.upper().replace("É", "é"), f"{text(30)}\n{passage}\t{text(20)}", f"{passage}  {text(9)}",
-            passage, None, "", " \n ", "one", "One", "la " * 200, text(5000), "日本語 テスト " * 20, "x" * 3000, f" {text(12)} {passage}"]
+            passage, "a <|endoftext|> b<|endoftext|>", None, "", " \n ", "one", "One", "la " * 200, text(5000), "日本語 テスト " * 20, "x" * 3000, f" {text(12)} {passage}"]
     return [(i, t) for i, t in enumerate(rows)] + [(0, base), (None, base), (None, None), (6, text(60) + passage)]
 
 
@@ -179,7 +179,7 @@ def test_rules_count_and_judge(docs, rows, nothing):
             seen[w] = seen.get(w, 0) + 1
         again = len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)})
         lines = [line for line in text.split("\n") if WORD.search(line)]
-        return len(words), sum(map(len, words)), 0, len(lines) - len(set(lines)), again, len(words) < 50 or 2 * again > len(words)
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), again, len(words) < 50 or 2 * again > len(words)
 
     found = quality_rules.judge(docs).collect()
     assert bag(tuple(r)[:7] for r in found) == bag((i, *counts(t or "")) for i, t in rows)
