@@ -6,8 +6,9 @@ holds too are cut out; personal data is masked; what is left is tokenized and pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from clickpulse.llm import neardup, packing, pii, toxicity, word_repeats
 from clickpulse.llm.queries import table, tokenizer_file
@@ -17,13 +18,22 @@ from clickpulse.llm.storage import stored
 PASSAGE_WORDS = 30
 
 
-def with_text(docs: DataFrame, text: str) -> DataFrame:
-    """docs with another text; n_chars, where there is such a column, follows a changed text."""
-    changed = ~F.col(text).eqNullSafe(F.col("text"))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        docs = docs.withColumn("n_chars", F.when(changed, F.length(text).cast(kind)).otherwise(F.col("n_chars")))
-    return docs.withColumn("text", F.when(changed, F.col(text)).otherwise(F.col("text"))).drop(text)
+def set_aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all else as one column, so that no name clashes with a column that an operator adds."""
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    return docs.select("doc_id", "text", F.struct(others.alias("others"), F.col("text").isNull().alias("no_text")).alias("row"))
+
+
+def put_back(found: DataFrame, docs: DataFrame, text: str, changed: Column) -> DataFrame:
+    """The columns of docs with a new text where `changed` holds; n_chars, where there is such a column, follows it."""
+
+    def column(field: StructField) -> Column:
+        if field.name == "text":
+            return F.when(changed | ~F.col("row.no_text"), F.col(text)).cast(field.dataType)
+        own = F.col("row.others").getField(field.name)
+        return F.when(changed, F.length(text).cast(field.dataType)).otherwise(own) if field.name == "n_chars" else own
+
+    return found.select(*(column(field).alias(field.name) for field in docs.schema))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,28 +44,28 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and of its repeated rows one.
 
-    Texts are judged one by one, so different texts of one doc_id, or of none, may stay side by side.
+    Texts are judged one by one, so different texts of one doc_id, or of none, may stay side by side. So does
+    each NULL or empty text that no row with its doc_id repeats.
     """
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    hashed = set_aside(docs).withColumn("text_hash", F.xxhash64("text"))
     verdicts = neardup.near_duplicates(hashed, carried=["text_hash"]).where("kept")
     groups = verdicts.groupBy(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).agg((F.count("*") > 1).alias("repeated"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    kept = hashed.join(groups, same).drop("kept_id", "kept_hash", "text_hash")
-    return kept.where("not repeated").union(kept.where("repeated").dropDuplicates(["doc_id", "text"])).drop("repeated")
+    kept = hashed.join(groups, same)
+    kept = kept.where("not repeated").union(kept.where("repeated").dropDuplicates(["doc_id", "text"]))
+    return put_back(kept, docs, "text", F.lit(False))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without passages that an earlier one holds; those of which nothing is left go."""
-    found = word_repeats.without_repeated_words(docs, PASSAGE_WORDS)
-    left = found.where("n_removed = 0 or n_removed < n_words").withColumnRenamed("kept_text", "new_text")
-    return with_text(left, "new_text").select(docs.columns)
+    """The documents without passages that an earlier one holds; those of which nothing is left go, NULL and empty texts stay."""
+    found = word_repeats.without_repeated_words(set_aside(docs), PASSAGE_WORDS)
+    return put_back(found.where("n_removed = 0 or n_removed < n_words"), docs, "kept_text", F.col("n_removed") > 0)
 
 
 def with_personal_data_masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with personal data replaced by its kind."""
-    masked = pii.masked(pii.find_personal_data(docs.withColumn("original", F.col("text"))))
-    swapped = masked.withColumnsRenamed({"text": "new_text", "original": "text"})
-    return with_text(swapped, "new_text").select(docs.columns)
+    """The documents with personal data replaced by its kind; NULL and empty texts stay as they are."""
+    found = pii.find_personal_data(set_aside(docs)).withColumn("found", F.size("spans") > 0)
+    return put_back(pii.masked(found), docs, "text", F.col("found"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
