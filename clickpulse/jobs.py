@@ -256,6 +256,30 @@ def entry_exit_pages(spark: SparkSession, data_dir: str, start: str = DEFAULT_ST
     return published(spark, "entry_exit_pages", visitor_paths.entry_exit_pages(norm))
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                         end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Daily, weekly and monthly active users for every day."""
+    norm = normalize(_scan(spark, data_dir, start, end), settings)
+    return published(spark, "rolling_active_users", visitor_paths.rolling_active_users(norm))
+
+
+FUNNEL = ("session_start", "view_item", "form_start", "form_submit")
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                      steps: tuple[str, ...] = FUNNEL, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many sessions of each traffic medium get from arriving to sending a form."""
+    norm = normalize(_scan(spark, data_dir, start, end), settings)
+    return published(spark, "conversion_funnel", visitor_paths.conversion_funnel(norm, steps))
+
+
+def page_moves(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+               end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Which page visitors go to from which page."""
+    norm = normalize(_scan(spark, data_dir, start, end), settings)
+    return published(spark, "page_moves", visitor_paths.page_moves(norm))
+
+
 def visit_ordinals(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                    end: str = DEFAULT_END, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each active user's n-th active day within the range."""

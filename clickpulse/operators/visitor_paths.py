@@ -1,4 +1,4 @@
-"""How users come back and where sessions begin and end, each from one aggregation of the events."""
+"""How users come back, and which ways sessions take through the site."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions import clock, text
+from clickpulse.plans.normalize import page_hits
 
 
 def retention_cohorts(norm: DataFrame) -> DataFrame:
@@ -46,3 +47,62 @@ def entry_exit_pages(norm: DataFrame) -> DataFrame:
     return sessions.where("entry is not null").select(ends).groupBy("page").agg(
         F.sum("entrance").alias("entrances"), F.sum("exit").alias("exits"), F.sum("engaged").alias("engaged_entrances")
     )
+
+
+def rolling_active_users(norm: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """For each day with rows, the distinct active users of the last 1, 7 and 28 days, as ``AU_<days>``.
+
+    An active day makes its user count from then on until the span has passed or the user's next active day
+    takes over. So each active day adds a few ups and downs instead of a row for every day it reaches.
+    """
+    rows = norm.where("has_params").groupBy("active_user").agg(F.array_sort(F.collect_set(clock.day_number(F.col("local_us")))).alias("days"))
+    following = F.slice("days", 2, F.greatest(F.size("days") - 1, F.lit(1)))
+    stays = rows.select("active_user", F.inline(F.arrays_zip(F.col("days").alias("day"), following.alias("next"))))
+    names = [f"AU_{span}" for span in spans]
+    one = F.when(F.col("active_user").isNotNull(), 1).otherwise(0)
+
+    def change(day, changed, by, has_rows):
+        counts = [(by if name in changed else F.lit(0)).cast("long").alias(name) for name in names]
+        return F.struct(day.alias("day"), *counts, F.lit(has_rows).alias("has_rows"))
+
+    ends = [change(F.least(F.col("day") + span, "next"), [name], -one, False) for span, name in zip(spans, names)]
+    changes = stays.select(F.inline(F.array(change(F.col("day"), names, one, True), *ends)))
+    per_day = changes.groupBy("day").agg(*[F.sum(name).alias(name) for name in names], F.max("has_rows").alias("has_rows"))
+    # One row for each calendar day.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_day.select("day", *[F.sum(name).over(so_far).alias(name) for name in names], "has_rows")
+    return running.where("has_rows").select(F.date_format(F.date_from_unix_date("day"), "yyyyMMdd").alias("day"), *names)
+
+
+def conversion_funnel(norm: DataFrame, steps: tuple[str, ...]) -> DataFrame:
+    """For each traffic medium, the sessions that reach each of the steps, which are event names in order.
+
+    A step is reached at its earliest event from the moment on at which the step before was reached. A session
+    belongs to the medium of the event that reached the first step. Of each session only the distinct moments of
+    the steps are gathered.
+    """
+    at = F.col("local_us")
+    rows = norm.where(F.col("has_params") & F.col("session_key").isNotNull() & F.col("event_name").isin(*steps))
+    named = lambda step, value: F.when(F.col("event_name") == step, value)
+    sessions = rows.groupBy("session_key").agg(
+        F.min(named(steps[0], F.struct(at.alias("reached"), F.col("medium").isNull().alias("none"), "medium"))).alias("first"),
+        *[F.collect_set(named(step, at)).alias(f"times_{n}") for n, step in enumerate(steps[1:], 2)],
+    ).where("first is not null").select("*", F.col("first.medium").alias("medium"), F.col("first.reached").alias("reached_1"))
+    for n in range(2, len(steps) + 1):
+        before = F.col(f"reached_{n - 1}")
+        sessions = sessions.withColumn(f"reached_{n}", F.array_min(F.filter(f"times_{n}", lambda time: time >= before)))
+    counts = sessions.groupBy("medium").agg(*[F.count(f"reached_{n}").alias(f"sessions_{n}") for n in range(1, len(steps) + 1)])
+    levels = [F.struct(F.lit(n).alias("step"), F.lit(step).alias("event_name"), F.col(f"sessions_{n}").alias("sessions")) for n, step in enumerate(steps, 1)]
+    return counts.select("medium", F.inline(F.array(*levels)))
+
+
+def page_moves(norm: DataFrame) -> DataFrame:
+    """For each pair of pages, how often sessions move from one to the other, and how many sessions do.
+
+    Page views are taken in order of time and then of page; reloads of a page are no moves.
+    """
+    views = page_hits(norm.where(F.col("has_params") & F.col("session_key").isNotNull() & (F.col("event_name") == "page_view")))
+    in_order = Window.partitionBy("session_key").orderBy("local_us", "page")
+    stays = views.select("session_key", "local_us", "page").distinct().withColumn("next_page", F.lead("page").over(in_order))
+    moves = stays.where(F.col("page") != F.col("next_page")).groupBy("page", "next_page", "session_key").count()
+    return moves.groupBy("page", "next_page").agg(F.sum("count").alias("moves"), F.count("*").alias("sessions"))

@@ -9,7 +9,7 @@ import pytest
 
 from clickpulse import jobs
 from clickpulse.operators.restatement import restatements, take_in_shards
-from clickpulse.operators.visitor_paths import entry_exit_pages, retention_cohorts
+from clickpulse.operators.visitor_paths import conversion_funnel, entry_exit_pages, page_moves, retention_cohorts, rolling_active_users
 from clickpulse.plans.normalize import normalize
 from clickpulse.sources.export import read_events, scan_range
 from tests.golden import golden_events
@@ -22,7 +22,7 @@ def norm(spark, data_root):
 
 @pytest.fixture(scope="module")
 def rows(norm):
-    names = ["shard_date", "local_us", "event_name", "active_user", "ga_session_number", "session_key", "engaged", "page_locations", "page_view_hits"]
+    names = ["shard_date", "local_us", "event_name", "active_user", "ga_session_number", "session_key", "engaged", "page_locations", "page_view_hits", "medium"]
     return norm.where("has_params").select(*names).collect()
 
 
@@ -77,6 +77,45 @@ def test_entry_and_exit_pages(spark, norm, rows):
     assert sorted(map(tuple, entry_exit_pages(norm).collect())) == sorted((page, *counts) for page, counts in pages.items())
 
 
+def test_rolling_users(norm, rows):
+    active = defaultdict(set)
+    for row in rows:
+        active[day_of(row)] |= {row.active_user} - {None}
+    spans = lambda day: (len(set().union(*(active.get(day - dt.timedelta(days=i), set()) for i in range(n)))) for n in (1, 7, 28))
+    assert sorted(map(tuple, rolling_active_users(norm).collect())) == sorted((f"{day:%Y%m%d}", *spans(day)) for day in active)
+
+
+def test_funnel(norm, rows):
+    steps, sessions, counts = ("session_start", "page_view", "scroll", "form_start"), defaultdict(list), defaultdict(lambda: [0] * 4)
+    for row in rows:
+        if row.session_key is not None:
+            sessions[row.session_key].append(row)
+    for events in sessions.values():
+        at, medium = -(2**63), None
+        for n, step in enumerate(steps):
+            reached = min(((e.local_us, e.medium is None, (e.medium or "").encode()) for e in events if e.event_name == step and e.local_us >= at), default=None)
+            if reached is None:
+                break
+            at, medium = reached[0], medium if n else (None if reached[1] else reached[2].decode())
+            counts[medium][n] += 1
+    expected = [(medium, n + 1, steps[n], found[n]) for medium, found in counts.items() for n in range(4)]
+    assert sorted(map(tuple, conversion_funnel(norm, steps).collect()), key=str) == sorted(expected, key=str)
+    assert counts and all(found[0] >= found[1] >= found[2] >= found[3] for found in counts.values())
+
+
+def test_page_moves(norm, rows):
+    hits, moves = defaultdict(set), defaultdict(list)
+    for row in rows:
+        if row.session_key is not None and row.event_name == "page_view":
+            hits[row.session_key] |= {(row.local_us, url.split("?")[0].encode()) for url in row.page_locations if url is not None}
+    for session, seen in hits.items():
+        pages = [page.decode() for _, page in sorted(seen)]
+        for one, other in zip(pages, pages[1:]):
+            if one != other:
+                moves[one, other].append(session)
+    assert sorted(map(tuple, page_moves(norm).collect())) == sorted((*pair, len(found), len(set(found))) for pair, found in moves.items())
+
+
 def plain_restatements(rows):
     views, users, sessions = defaultdict(int), defaultdict(set), defaultdict(set)
     figures = lambda day: (len(users[day]), views[day], len(sessions[day]))
