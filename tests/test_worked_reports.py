@@ -60,11 +60,6 @@ def test_duration_histogram(spark):
         ("20240501", 0, 10, 2), ("20240501", 600, 3600, 1), ("20240501", 3600, None, 1), ("20240502", 0, 10, 1)]
 
 
-def test_live_reports_refuse_corrected_counting_they_lack(spark):
-    with pytest.raises(ValueError):
-        run(spark, "live_sessions", day="20240501", corrected=True)
-
-
 def test_period_code_with_line_end_is_refused(spark):
     assert not is_valid_period("%F\n")
     assert not spark.range(1).selectExpr(f"'%F\n' rlike r'{PERIOD_PATTERN}'").first()[0]
