@@ -18,6 +18,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ from clickpulse.requests import validate_requests, validated_arguments
 from clickpulse.defaults import DEFAULT_END, DEFAULT_LIVE_DAY, DEFAULT_MINUTES, DEFAULT_PERIOD, DEFAULT_START
 from clickpulse.settings import DEFAULT_SETTINGS, Settings
 from clickpulse.sources import publish
-from clickpulse.sources.export import read_events, read_report_requests, scan_day, scan_range
+from clickpulse.sources.export import read_events, read_report_requests, scan_day, scan_range, shard_between
 from clickpulse.sources.files import remove
 from clickpulse.sources.ingest import load_delivery, read_stored
 from clickpulse.sources.versions import TableVersions
@@ -497,8 +499,12 @@ def run_requested_reports(spark: SparkSession, data_dir: str,
             return (r["request_id"], out.count())
         return run
 
-    with (normalized_once(spark, web_events(spark, data_dir), settings) as web,
-          normalized_once(spark, live_events(spark, data_dir), settings) as live):
+    # Only shards that some request asks for are read and stored.
+    ranges = {(r["start_date"], r["end_date"]) for r in todo if r["report"] not in LIVE}
+    days = {r["live_day"] for r in todo if r["report"] in LIVE}
+    asked = reduce(or_, [shard_between(*dates) for dates in sorted(ranges)], F.lit(False))
+    with (normalized_once(spark, web_events(spark, data_dir).where(asked), settings) as web,
+          normalized_once(spark, live_events(spark, data_dir).where(F.col("shard_date").isin(days)), settings) as live):
         done = spark.createDataFrame(_run_many([task(r) for r in todo]), RUN_STATUS)
     return checked.join(done, "request_id", "left").select(
         "request_id", "report",
