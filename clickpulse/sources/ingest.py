@@ -55,12 +55,12 @@ def split_delivery(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored, quarantined
 
 
-def _load_number(path: str) -> int:
+def load_number(path: str) -> int:
     return int(path.rpartition("/load=")[2].partition("/")[0])
 
 
-def load_delivery(events: DataFrame, table: str, delivery: str) -> None:
-    """Store one delivery of export rows (a load, or an upsert over a stored table).
+def load_delivery(events: DataFrame, table: str, delivery: str) -> int:
+    """Store one delivery of export rows (a load, or an upsert over a stored table) and return its load's number.
 
     Two loads into one table at the same moment get the same number; the
     later one fails and can be run again.
@@ -74,28 +74,30 @@ def load_delivery(events: DataFrame, table: str, delivery: str) -> None:
         F.lit(delivery).alias("delivery"),
         F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(STORED)).alias("kind"),
         F.when(real_yyyymmdd(shard), shard).otherwise(F.lit("none")).alias("shard_date"))
-    numbers = map(_load_number, found(events.sparkSession, f"{table}/load=*"))
-    rows.write.partitionBy("delivery", "kind", "shard_date").parquet(f"{table}/load={max(numbers, default=0) + 1}")
+    numbers = map(load_number, found(events.sparkSession, f"{table}/load=*"))
+    number = max(numbers, default=0) + 1
+    rows.write.partitionBy("delivery", "kind", "shard_date").parquet(f"{table}/load={number}")
+    return number
 
 
-def _newest(spark: SparkSession, table: str, depth: str, kind: str) -> list[str]:
+def folders_in_force(spark: SparkSession, table: str, depth: str, kind: str) -> list[str]:
     """Shard folders of a kind in the newest finished load of each shard (``shard_date``) or ``delivery``."""
-    finished = {_load_number(path) for path in found(spark, f"{table}/load=*/_SUCCESS")}
+    finished = {load_number(path) for path in found(spark, f"{table}/load=*/_SUCCESS")}
     folders = [path for path in found(spark, f"{table}/load=*/delivery=*/kind=*/shard_date=*")
-               if _load_number(path) in finished]
+               if load_number(path) in finished]
 
     def value(path: str) -> str:
         return path.rpartition(f"/{depth}=")[2].partition("/")[0]
 
     newest: dict[str, int] = {}
     for path in folders:
-        newest[value(path)] = max(_load_number(path), newest.get(value(path), 0))
-    return [path for path in folders if f"/kind={kind}/" in path and _load_number(path) == newest[value(path)]]
+        newest[value(path)] = max(load_number(path), newest.get(value(path), 0))
+    return [path for path in folders if f"/kind={kind}/" in path and load_number(path) == newest[value(path)]]
 
 
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
     """The stored rows of a table as its finished loads stand now; a shard range prunes folders."""
-    folders = _newest(spark, table, "shard_date", STORED)
+    folders = folders_in_force(spark, table, "shard_date", STORED)
     if not folders:
         return spark.createDataFrame([], EVENT_SCHEMA)
     return spark.read.schema(EVENT_SCHEMA).option("basePath", table).parquet(*folders).select(*EVENT_COLUMNS)
@@ -105,7 +107,7 @@ def read_rejected(spark: SparkSession, table: str) -> DataFrame:
     """The rejected rows of each delivery's newest load, with ``reason`` and ``delivery``."""
     more = StructType().add("reason", "string").add("rejected_shard_date", "string").add("delivery", "string")
     schema = StructType(EVENT_SCHEMA.fields + more.fields)
-    folders = _newest(spark, table, "delivery", REJECTED)
+    folders = folders_in_force(spark, table, "delivery", REJECTED)
     rows = spark.read.schema(schema).option("basePath", table).parquet(*folders) if folders \
         else spark.createDataFrame([], schema)
     return rows.withColumn("shard_date", F.col("rejected_shard_date")).select(*EVENT_COLUMNS, "reason", "delivery")
