@@ -6,6 +6,8 @@ neither exhaust the regex engine's stack nor are read again from each of their c
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ CONTEXT = {
     "ssn": "ssn|social|security",
 }
 CONTEXT_REACH = 40
+#: Values that `running` combines in one block, and the length of a text's blocks as a power of two.
+COMBINED = 128
+BLOCK_BITS = 12
 #: Scores of a pattern alone, of a passed checksum and of telling words; a weighed span needs LEAST in all.
 PATTERN, CHECKSUM, WORDS, LEAST = 0.3, 0.4, 0.3, 0.6
 
@@ -79,22 +84,57 @@ def confirmed(kind: str, value: Column) -> Column:
     return passes_mod_97(value) if kind == "iban" else F.lit(True)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it is used, also within functions of arrays."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of numbers from 0 up, all values before it combined (0 for none).
+
+    Values are combined in blocks first, then blocks, then within a block, so that no place goes through
+    all that is before it. An aggregate that grows an array would copy the array at each step.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0), combine)
+
+    def from_blocks(blocks: Column) -> Column:
+        def within(block: Column, before: Column) -> Column:
+            return F.transform(block, lambda _, i: combine(before, total(F.slice(block, F.lit(1), i))))
+
+        return bound(F.transform(blocks, total), lambda totals: F.flatten(
+            F.transform(blocks, lambda block, b: bound(total(F.slice(totals, F.lit(1), b)), lambda before: within(block, before)))))
+
+    starts = lambda array: F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(COMBINED))
+    return bound(values, lambda array: from_blocks(F.transform(starts(array), lambda i: F.slice(array, i, F.lit(COMBINED)))))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """begin, end (in characters) and value of every match of the pattern, from left to right."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    """begin, end (in characters), value and the text shortly before every match of the pattern, from left to right."""
+    nothing = F.from_json(F.lit("[]"), "array<struct<begin:int,end:int,value:string,before:string>>")
     # What lies between the matches gives their places.
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    nothing = F.from_json(F.lit("[]"), "array<struct<begin:int,end:int,value:string>>")
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
+
+    def placed(parts: Column) -> Column:
+        gaps, values = parts["gaps"], parts["values"]
+        with_gaps = F.transform(values, lambda value, i: F.concat(F.get(gaps, i), value))
+        known = F.struct(
+            running(F.transform(with_gaps, F.length), lambda a, b: a + b).alias("at"),
+            F.transform(with_gaps, lambda part: F.right(part, F.lit(CONTEXT_REACH))).alias("tails"),
+        )
+
+        def match(known: Column, value: Column, i: Column) -> Column:
+            begin = F.get(known["at"], i) + F.length(F.get(gaps, i))
+            # A match has at least four characters, so this many parts reach back far enough.
+            few = F.least(i, F.lit(CONTEXT_REACH // 4))
+            before = F.concat(F.concat_ws("", F.slice(known["tails"], i - few + 1, few)), F.get(gaps, i))
+            return F.struct(
+                begin.alias("begin"), (begin + F.length(value)).alias("end"), value.alias("value"),
+                F.right(before, F.lit(CONTEXT_REACH)).alias("before"),
+            )
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["value"]), F.lit(0))
-        match = F.array(F.struct(begin.alias("begin"), end.alias("end"), part["value"].alias("value")))
-        seen = F.when(part["value"].isNull(), state["seen"]).otherwise(F.concat(state["seen"], match))
-        return F.struct(end.alias("at"), seen.alias("seen"))
+        return bound(known, lambda known: F.transform(values, lambda value, i: match(known, value, i)))
 
-    all_parts = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("seen")), step, lambda state: state["seen"])
-    return F.when(text.rlike(pattern), all_parts).otherwise(nothing)
+    return F.when(text.rlike(pattern), bound(parts, placed)).otherwise(nothing)
 
 
 def spans_of(text: Column, kind: str) -> Column:
@@ -103,9 +143,8 @@ def spans_of(text: Column, kind: str) -> Column:
     checked = CHECKSUM if kind in ("card", "short_card", "iban", "ip") else 0.0
 
     def scored(match: Column) -> Column:
-        begin = F.greatest(match["begin"] - CONTEXT_REACH, F.lit(0))
-        before = F.lower(F.substring(text, begin + 1, match["begin"] - begin))
-        score = F.lit(PATTERN + checked) + F.when(before.rlike(CONTEXT[kind]), WORDS).otherwise(0.0)
+        told = F.lower(match["before"]).rlike(CONTEXT[kind])
+        score = F.lit(PATTERN + checked) + F.when(told, WORDS).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), match["begin"].alias("begin"), match["end"].alias("end"), score.alias("score"))
 
     spans = F.transform(kept, scored)
@@ -124,18 +163,34 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def masked(found: DataFrame) -> DataFrame:
-    """The documents of find_personal_data with each span in the text replaced by its kind in brackets."""
+    """The documents of find_personal_data with each span in the text replaced by its kind in brackets.
+
+    Spans that overlap are replaced together, by the kind of the one that begins first.
+    """
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["begin"].alias("begin"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
+    # Places are looked up in blocks of the text, as a string is read from its start for each of them.
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{1 << BLOCK_BITS}}}"), F.lit(0))
+
+    def between(blocks: Column, begin: Column, end: Column) -> Column:
+        first = F.shiftright(begin, BLOCK_BITS)
+        near = F.concat_ws("", F.slice(blocks, first + 1, F.shiftright(end, BLOCK_BITS) - first + 1))
+        return F.substring(near, begin.bitwiseAND((1 << BLOCK_BITS) - 1) + 1, end - begin)
+
+    def replaced(known: Column) -> Column:
+        blocks, spans, ends = known["blocks"], known["spans"], known["ends"]
+
+        def shown(span: Column, i: Column) -> Column:
+            text = F.concat(between(blocks, F.get(ends, i), span["begin"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["begin"] >= F.get(ends, i), text).otherwise("")
+
+        last = F.array_max(F.transform(spans, lambda span: -span["end"]))
+        return F.concat(F.concat_ws("", F.transform(spans, shown)), between(blocks, last, F.size(blocks) * (1 << BLOCK_BITS)))
 
-    def step(state: Column, span: Column) -> Column:
-        end = -span["end"]
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["begin"] - state["at"], F.lit(0)))
-        shown = F.when(span["begin"] >= state["at"], F.concat(state["done"], gap, F.lit("["), span["kind"], F.lit("]"))).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], end).alias("at"), shown.alias("done"))
+    def with_ends(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda span: -span["end"]), lambda a, b: F.greatest(a, b))
+        return bound(F.struct(blocks.alias("blocks"), spans.alias("spans"), ends.alias("ends")), replaced)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    text = F.aggregate(ordered, start, step, lambda s: F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, 2**31 - 1)))
-    return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text"))).drop("spans")
+    return found.withColumn("text", F.when(F.size("spans") > 0, bound(ordered, with_ends)).otherwise(F.col("text"))).drop("spans")
 
 
 def listed(spans: Column) -> Column:

@@ -170,6 +170,30 @@ def test_personal_data_is_found_confirmed_and_masked(spark, nothing):
     assert pii.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_equals_a_plain_search_in_texts_with_very_many_spans(spark):
+    # Made-up addresses between gaps of all lengths, some of them telling what follows.
+    rng = random.Random(3)
+    gaps = [" ", " é ", " mail ", " contact: ", " server ", " login at ", " 日本 " * 9, " x" * 3000]
+    parts = [rng.choice(gaps) + rng.choice(["a.b@c.org", "10.0.0.1", "999.1.1.1", "10.0.0.2@d.com"]) for _ in range(1500)]
+    texts = {n: "".join(parts[:n]) + " end" for n in (1, 2, 127, 128, 129, 1500)}
+    found = pii.find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    masked = {row.doc_id: row.text for row in pii.masked(found).collect()}
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"}
+    for row in found.collect():
+        text, expected = texts[row.doc_id], []
+        for kind, pattern in patterns.items():
+            for match in re.finditer(pattern, text):
+                told = re.search(pii.CONTEXT[kind], text[max(0, match.start() - 40) : match.start()].lower())
+                if kind == "email" or not match.group().startswith("999"):
+                    expected.append((kind, match.start(), match.end(), round(0.3 + 0.4 * (kind == "ip") + 0.3 * bool(told), 6)))
+        assert [(s.kind, s.begin, s.end, round(s.score, 6)) for s in row.spans] == expected
+        plain, at = [], 0
+        for kind, begin, end, _ in sorted(expected, key=lambda s: (s[1], -s[2])):
+            plain += [text[at:begin], f"[{kind}]"] if begin >= at else []
+            at = max(at, end)
+        assert masked[row.doc_id] == "".join(plain) + text[at:]
+
+
 def test_rules_count_and_judge(docs, rows, nothing):
     def counts(text):
         words = WORD.findall(text)
