@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from clickpulse.schema import EVENT_COLUMNS
-from clickpulse.sources.ingest import load_delivery, read_rejected, read_stored
+from clickpulse.sources.ingest import OPEN_FILES, load_delivery, read_rejected, read_stored
 from tests.golden import golden_events
 from tests.statements import canon, rows_key
 
@@ -70,3 +70,21 @@ def test_rejected_shard_replaces_and_unfinished_load_does_not(spark, scratch):
     assert _bag(read_stored(spark, table)) == kept
     load_delivery(ev, table, "third")
     assert _bag(read_stored(spark, table)) == _bag(ev)
+
+
+def test_no_delivery_is_sorted_before_it_is_stored(spark, scratch, monkeypatch):
+    kind, open_folders = type(spark.range(1).write), []
+    write = kind.parquet
+
+    def noted(self, *args, **options):
+        open_folders.append(int(spark.conf.get(OPEN_FILES)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(kind, "parquet", noted)
+    table, before = f"{scratch}/unsorted-{uuid.uuid4().hex}", spark.conf.get(OPEN_FILES)
+    events = golden_events(spark)
+    load_delivery(events, table, "first")
+    load_delivery(events.where("shard_date = '20240502'"), table, "second")
+    assert len(open_folders) == 2 and min(open_folders) >= 70
+    assert spark.conf.get(OPEN_FILES) == before
+    assert _bag(read_stored(spark, table)) == _bag(events)
