@@ -9,6 +9,7 @@ leaves an empty folder behind (kind=erased), so that no older load of the same s
 from __future__ import annotations
 
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from clickpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from clickpulse.sources.files import found, mark, remove
-from clickpulse.sources.ingest import REJECTED, STORED, folders_in_force, load_delivery, load_number, read_stored
+from clickpulse.sources.ingest import REJECTED, STORED, folders_in_force, load_delivery, load_number, read_stored, unsorted_writes
 
 ERASED = "erased"
 #: Delivery that stored rows belong to once a load of this module holds them.
 REWRITTEN = "_rewritten"
+#: Up to this many users go to every task as one list, so that the rows of the table need not be shuffled to meet them.
+LISTED_USERS = 2_000_000
 PLACE = ["load", "delivery", "kind", "shard_date"]
 ROW_SCHEMA = StructType([*EVENT_SCHEMA.fields]).add("reason", "string").add("rejected_shard_date", "string") \
     .add("load", "integer").add("delivery", "string").add("kind", "string")
@@ -52,9 +55,17 @@ class ErasableTable:
         """Delete all rows whose user_pseudo_id is among those of `users`, compared as exact text.
 
         Returns shard_date, rows_before, rows_after and users_erased of every stored shard. Rows without a
-        user stay. Erasing the same users again changes nothing. `users` is read twice.
+        user stay. Erasing the same users again changes nothing. `users` is read once.
         """
-        gone = users.select("user_pseudo_id").where("user_pseudo_id is not null").distinct()
+        requests = f"{self.path}/_requests-{uuid4().hex}"
+        users.select("user_pseudo_id").where("user_pseudo_id is not null").distinct().write.parquet(requests)
+        try:
+            gone = self.spark.read.schema("user_pseudo_id string").parquet(requests)
+            return self._erase(F.broadcast(gone) if gone.count() <= LISTED_USERS else gone)
+        finally:
+            remove(self.spark, requests)
+
+    def _erase(self, gone: DataFrame) -> DataFrame:
         folders = {place_of(path): path for path in found(self.spark, f"{self.path}/load=*/delivery=*/kind=*/shard_date=*")}
         counts = self._counts([path for place, path in folders.items() if place[2] != ERASED], gone)
         hit = {folders[place] for place, (_, users_here) in counts.items() if users_here}
@@ -100,7 +111,8 @@ class ErasableTable:
             # A folder of rejected rows named after a shard would replace that shard's stored rows.
             F.when(stored, F.col("shard_date")).otherwise(F.lit("none")).alias("shard_date"))
         self._made.add(number)
-        rows.hint("rebalance", *PLACE[1:]).write.mode("append").partitionBy(*PLACE[1:]).parquet(f"{self.path}/load={number}")
+        with unsorted_writes(self.spark):
+            rows.write.mode("append").partitionBy(*PLACE[1:]).parquet(f"{self.path}/load={number}")
 
     def _leave_empty(self, folder: str, number: int) -> None:
         """Make load `number` hold the folder's shard, or its delivery's rejected rows, even where no row stays."""

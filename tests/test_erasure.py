@@ -80,3 +80,20 @@ def test_folders_of_others_are_left_and_listed(spark, path):
     assert "c" not in {row[1] for row in users_of(read_stored(spark, path))} and read_stored(spark, path).count() == 9
     assert len(table.left_over) == 2 and all("/load=1/" in folder for folder in table.left_over)
     assert ErasableTable(spark, f"{path}-new").erase(asking(spark, "c")).count() == 0
+
+
+def test_kept_rows_are_not_shuffled(spark, path, monkeypatch):
+    table = ErasableTable(spark, path)
+    table.load(delivery(spark), "first")
+    kind, plans = type(spark.range(1).write), []
+    write = kind.parquet
+
+    def noted(self, target, *args, **options):
+        if "/load=" in target:
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, target, *args, **options)
+
+    monkeypatch.setattr(kind, "parquet", noted)
+    table.erase(asking(spark, "a"))
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0] and "REBALANCE" not in plans[0]
+    assert "a" not in users_on_disk(spark, path) and not found(spark, f"{path}/_requests*")
