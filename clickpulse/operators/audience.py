@@ -9,10 +9,11 @@ Per group (dimensions and optionally a period of local time):
   pseudo-session whose span enters the numerator but not the denominator; a
   zero denominator gives NULL.
 
-Plan: one scan, two aggregations.  Level 1 groups by (group, session key)
-with partial aggregation before its shuffle, so a long session of a hot
-monitoring browser collapses map-side.  Level 2 groups by the group keys and
-counts distinct users with Spark's single-distinct plan.  Nothing is joined
+Plan: one scan, three aggregations.  Level 1 groups by (group, user, session
+key) with partial aggregation before its shuffle, so a long session of a hot
+monitoring browser collapses map-side.  Level 2 groups by (group, user) and
+level 3 by the group keys.  Where the scan is bucketed by user, the first two
+shuffle nothing.  Nothing is joined
 unless the period is finer than the bound labels: only then does the
 default mode reproduce the pairing of every user group with every duration
 group that carries the same labels.
@@ -44,7 +45,7 @@ def audience_groups(rows: DataFrame, groups: list[Column], pseudo_session: bool)
     # A session key fixes its user, so grouping by the user as well never
     # splits a session; rows without a key are split by user and activity
     # so level 2 can still count their active users.  Only fixed-width
-    # aggregation buffers, so both levels run as hash aggregates.
+    # aggregation buffers, so all levels run as hash aggregates.
     nk_active = F.when(F.col("session_key").isNull(), F.col("_active")).alias("_nk_active")
     level1 = keyed.groupBy(*gnames, "session_key", "user_pseudo_id", nk_active).agg(
         F.min("local_us").alias("_first"),
@@ -52,8 +53,8 @@ def audience_groups(rows: DataFrame, groups: list[Column], pseudo_session: bool)
         F.max("_active").alias("_any_active"),
     )
     has_key = F.col("session_key").isNotNull()
-    level2 = level1.groupBy(*gnames).agg(
-        F.countDistinct(F.when(F.col("_any_active"), F.col("user_pseudo_id"))).alias("AU"),
+    level2 = level1.groupBy(*gnames, "user_pseudo_id").agg(
+        F.max("_any_active").alias("_any_active"),
         F.sum(F.when(has_key, F.col("_last") - F.col("_first"))).alias("_span"),
         F.count("session_key").alias("_sessions"),
         F.min(F.when(~has_key, F.col("_first"))).alias("_nk_first"),
@@ -61,11 +62,17 @@ def audience_groups(rows: DataFrame, groups: list[Column], pseudo_session: bool)
         F.min("_first").alias("_first"),
         F.max("_last").alias("_last"),
     )
+    level3 = level2.groupBy(*gnames).agg(
+        F.count_if("_any_active").alias("AU"),
+        *[F.sum(name).alias(name) for name in ("_span", "_sessions")],
+        *[F.min(name).alias(name) for name in ("_nk_first", "_first")],
+        *[F.max(name).alias(name) for name in ("_nk_last", "_last")],
+    )
     span = F.coalesce(F.col("_span"), F.lit(0))
     if pseudo_session:
         span = span + F.coalesce(F.col("_nk_last") - F.col("_nk_first"), F.lit(0))
     # A global aggregate yields one row even over no input; it has no time.
-    return level2.where(F.col("_first").isNotNull()).select(
+    return level3.where(F.col("_first").isNotNull()).select(
         *gnames, "AU", session_duration(span, F.col("_sessions")).alias("SESSION_AVG_DUR"),
         "_first", "_last",
     )

@@ -11,8 +11,8 @@ Per group of dimension values and local time unit (day or calendar hour):
 
 NULL dimension values are groups of their own and all-zero groups stay.
 
-Plan: one scan and one level-1 aggregation by (group, session key) with
-map-side combine; crediting and the final counts work on those session-level
+Plan: one scan and one level-1 aggregation by (group, user, session key) with
+map-side combine, which shuffles nothing where the scan is bucketed by user; crediting and the final counts work on those session-level
 rows, so the events are read and shuffled once and no ``Expand`` multiplies
 them for several distinct counts.
 """
@@ -45,13 +45,13 @@ def unit_bounds(grain: str, unit: Column) -> tuple[Column, Column]:
 def traffic_counts(rows: DataFrame, attrs: list[str], phantom: bool) -> DataFrame:
     """PAGE_VIEW, SESSIONS, ENGAGED_SESSIONS per ``attrs`` of the event rows.
 
-    One scan feeds one level-1 aggregate per (group, session key).  The
+    One scan feeds one level-1 aggregate per (group, user, session key).  The
     engaged credit is read off those rows with a window per session key (a
     session has one row per group it touches; keyless rows are one row per
-    group), and the extra credit is a scalar subquery over the same rows.
+    group and user), and the extra credit is a scalar subquery over the same rows.
     """
     engaged_keyed = F.col("engaged") & F.col("session_key").isNotNull()
-    level1 = rows.groupBy(*attrs, "session_key").agg(
+    level1 = rows.groupBy(*attrs, "user_pseudo_id", "session_key").agg(
         F.sum("page_view_hits").alias("_pv"),
         F.max(F.col("event_name") == F.lit("session_start")).alias("_started"),
         F.min(F.when(engaged_keyed, F.col("local_us"))).alias("_eng"),
@@ -61,16 +61,16 @@ def traffic_counts(rows: DataFrame, attrs: list[str], phantom: bool) -> DataFram
 
 
 def count_credits(level1: DataFrame, attrs: list[str], phantom: bool) -> DataFrame:
-    """Final traffic counts from level-1 rows (``attrs``, key, _pv, _started, _eng, _oth).
+    """Final traffic counts from level-1 rows (``attrs``, user, key, _pv, _started, _eng, _oth).
 
     The window per session key is bounded: a session has one level-1 row per
-    group it touches, and keyless rows one per group.
+    group it touches, and keyless rows one per group and user.
     """
     has_key = F.col("session_key").isNotNull()
     cols = [*attrs, "session_key", "_pv", "_started", "_eng", "_oth"]
     # Earliest engaged event of each session; ties go to smaller attribute
     # values, NULL first (struct ordering).
-    by_key = Window.partitionBy("session_key")
+    by_key = Window.partitionBy("user_pseudo_id", "session_key")
     target = F.struct("_eng", *attrs)
     first = F.min(F.when(F.col("_eng").isNotNull(), target)).over(by_key)
     credited = has_key & F.col("_eng").isNotNull() & (target == first)
@@ -96,7 +96,7 @@ def traffic(norm: DataFrame, dims: list[str], grain: str, corrected: bool = Fals
     parameters (they add to no metric but may form a zero group).
     """
     rows = norm if corrected else norm.where(F.col("has_params"))
-    rows = rows.select(*dims, _unit(grain), "local_us", "session_key", "engaged",
+    rows = rows.select(*dims, _unit(grain), "local_us", "user_pseudo_id", "session_key", "engaged",
                        "event_name", "page_view_hits")
     counts = traffic_counts(rows, [*dims, "_t"], phantom=not corrected)
     from_t, to_t = unit_bounds(grain, F.col("_t"))
@@ -131,15 +131,16 @@ def page_traffic(norm: DataFrame, corrected: bool = False) -> DataFrame:
     hits = norm.where("has_params").select(
         F.explode("page_locations").alias("_hit"),
         clock.hour_number(F.col("local_us")).alias("_t"),
+        "user_pseudo_id",
         "session_key",
         F.col("ga_session_id").alias("_sid"),
         (F.col("event_name") == F.lit("page_view")).cast("long").alias("_pv"),
         F.col("engaged").alias("_engaged"),
-    ).select(text.page_of(F.col("_hit")).alias("page"), "_t", "session_key",
+    ).select(text.page_of(F.col("_hit")).alias("page"), "_t", "user_pseudo_id", "session_key",
              "_sid", "_pv", "_engaged").where(F.col("page").isNotNull())
-    # One level-1 row per (page, hour, session key, id): a key fixes its id,
+    # One level-1 row per (page, hour, user, session key, id): a key fixes its user and id,
     # so keys are unique per group at level 2 and need no distinct.
-    per_session = hits.groupBy("page", "_t", "session_key", "_sid").agg(
+    per_session = hits.groupBy("page", "_t", "user_pseudo_id", "session_key", "_sid").agg(
         F.sum("_pv").alias("_pv"), F.max("_engaged").alias("_engaged"))
     engaged_id = F.col("session_key") if corrected else F.col("_sid")
     counted = per_session.groupBy("page", "_t").agg(

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import re
 import uuid
 
 import pytest
 
 from clickpulse import jobs
-from clickpulse.reports import HISTORICAL, LIVE
+from clickpulse.reports import HISTORICAL, LIVE, ReportArgs, build_report
 from clickpulse.schema import REPORT_REQUEST_SCHEMA
+from clickpulse.settings import DEFAULT_SETTINGS
 from tests.golden import golden_events
 from tests.statements import canon, rows_key
 
@@ -71,3 +73,13 @@ def test_streams_read_a_folder_and_go_on_with_new_files(spark, folder):
 def test_stream_progress_does_not_hang_on_the_session(spark):
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     assert os.path.basename(spark.sparkContext.getCheckpointDir()) not in jobs.checkpoint_root(spark)
+
+
+@pytest.mark.parametrize("report", ["browser_range", "visitor_period", "region_traffic"])
+def test_reports_of_a_batch_do_not_shuffle_sessions(spark, report):
+    with jobs.normalized_once(spark, golden_events(spark), DEFAULT_SETTINGS) as events:
+        rows = build_report(report, events, ReportArgs(**DAYS))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count()
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert not [keys for keys in shuffled if "session_key" in keys or "user_pseudo_id" in keys]
