@@ -144,6 +144,11 @@ def test_repeated_bytes_equal_brute_force(docs, rows, nothing):
     assert byte_repeats.without_repeated_bytes(nothing).count() == 0
 
 
+def test_shuffled_segments_are_gone_before_texts_get_their_spans(docs):
+    plan = byte_repeats.without_repeated_bytes(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "FlatMapGroupsInArrow" not in plan
+
+
 def test_indexes_equal_brute_force():
     rng = np.random.default_rng(1)
     for size, kinds in [(n, k) for n in range(3, 60) for k in (1, 2, 30)]:
