@@ -4,12 +4,12 @@ A row's ordinal is the dense rank of its ``event_date`` among the rows of
 the same user value, counted within the scanned range only; bands are '1'
 to '9' and '10_over'.
 
-Plan: the ranking never runs over raw events.  Distinct (user value, date)
-pairs are ranked (a user has at most one pair per day, and the single NULL
-value - every row without an active user - too), events are pre-aggregated
-down to (user value, date, period) rows, and only those small rows are
-joined to the ranks.  The NULL user value therefore never becomes one huge
-window partition or one skewed join key.
+Plan: the ranking never runs over raw events, only over the dates of each
+user value, and events are pre-aggregated down to (user value, date, period)
+rows before they get their rank.  The NULL user value - every row without an
+active user - therefore never becomes one huge window partition or one skewed
+join key.  All groups over events hold the user, so where the scan is
+bucketed by user, no event is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions import clock, periods, text
-from clickpulse.plans.crediting import credited_events
+from clickpulse.plans.crediting import is_engaged_keyed
 
 
 def day_ordinals(pairs: DataFrame, who: str) -> DataFrame:
@@ -56,30 +56,40 @@ def visit_frequency(norm: DataFrame, period: str = "%F", corrected: bool = False
     if corrected:
         return _visit_frequency_corrected(norm, period)
     rows = norm.where(F.col("has_params")).select(
-        "local_us", "active_user", "event_date", "session_key", "engaged", "page_view_hits",
-        (F.col("event_name") == F.lit("session_start")).alias("_started"))
-    markers = credited_events(rows, ["active_user"], phantom=True)
-    events = rows.select("local_us", "active_user", "event_date", "session_key", "page_view_hits",
-                         "_started", F.lit(False).alias("_credited"))
-    credits = markers.select("local_us", "active_user", F.lit(None).cast("string").alias("event_date"),
-                             "session_key", F.lit(0).cast("long").alias("page_view_hits"),
-                             F.lit(False).alias("_started"), F.lit(True).alias("_credited"))
+        "local_us", "user_pseudo_id", "active_user", "event_date", "session_key", "page_view_hits",
+        (F.col("event_name") == F.lit("session_start")).alias("_started"), is_engaged_keyed().alias("_engaged"),
+        # Keeps rows without a key from becoming one huge window partition.
+        F.when(F.col("session_key").isNull(), F.col("local_us")).alias("_alone"))
     has_key = F.col("session_key").isNotNull()
-    # (time, user value, key) -> (time, user value).  The largest ordinal of a
-    # group is the ordinal of its latest event_date, since ranks grow with dates.
-    per_key = events.unionByName(credits).groupBy("local_us", "active_user", "session_key").agg(
+    session = ["user_pseudo_id", "session_key", "_alone"]
+    per_key = rows.groupBy(*session, "local_us", "active_user").agg(
         F.max("event_date").alias("_date"), F.sum("page_view_hits").alias("_pv"),
-        F.max("_started").alias("_started"), F.max("_credited").alias("_credited"))
-    per_instant = per_key.groupBy("local_us", "active_user").agg(
+        F.max("_started").alias("_started"), F.max("_engaged").alias("_engaged"), F.max(~F.col("_engaged")).alias("_other"))
+    # Each session's earliest engaged event, and the earliest of all other rows.
+    instant, other = F.struct("local_us", "active_user"), F.struct("local_us", "session_key", "active_user")
+    first = F.min(F.when(F.col("_engaged"), instant)).over(Window.partitionBy(*session))
+    ghost = rows.where(~F.col("_engaged")).select(F.min(other)).scalar()
+    credited = (F.col("_engaged") & (instant == first)) | (F.col("_other") & (other == ghost))
+    # The largest ordinal of a group is the ordinal of its latest event_date, since ranks grow with dates.
+    per_instant = per_key.withColumn("_credited", credited).groupBy("user_pseudo_id", "local_us", "active_user").agg(
         F.max("_date").alias("_date"), F.sum("_pv").alias("_pv"),
         F.count_if(F.col("_started") & has_key).alias("_s"),
         F.count_if(F.col("_credited") & has_key).alias("_e"))
     pcols = periods.period_fields(period, F.col("local_us"))
     pnames = [f"_p{i}" for i in range(len(pcols))]
-    per_day = per_instant.groupBy("active_user", F.col("_date").alias("event_date"), *pcols).agg(
-        F.count_if(F.col("active_user").isNotNull()).alias("_au"),
-        F.sum("_pv").alias("_pv"), F.sum("_s").alias("_s"), F.sum("_e").alias("_e"),
-        F.min("local_us").alias("_first"), F.max("local_us").alias("_last"))
+
+    def totals(au):
+        return [au.alias("_au"), *[F.sum(name).alias(name) for name in ("_pv", "_s", "_e")]]
+
+    # Active users shrink to their days before anything is shuffled. The rows of all others count as one user's,
+    # so those of one instant still have to meet.
+    active = F.col("active_user").isNotNull()
+    span = [F.min("_first").alias("_first"), F.max("_last").alias("_last")]
+    per_user = per_instant.groupBy("user_pseudo_id", "active_user", "_date", F.when(~active, F.col("local_us")).alias("_instant"), *pcols).agg(
+        *totals(F.count_if(active)), F.min("local_us").alias("_first"), F.max("local_us").alias("_last"))
+    met = per_user.groupBy("active_user", F.when(active, F.col("_date")).alias("_day"), "_instant", *pnames).agg(
+        F.max("_date").alias("_date"), *totals(F.sum("_au")), *span)
+    per_day = met.groupBy("active_user", F.col("_date").alias("event_date"), *pnames).agg(*totals(F.sum("_au")), *span)
     pairs = rows.select("active_user", "event_date").distinct()
     ranks = day_ordinals(pairs, "active_user").withColumnRenamed("active_user", "_who") \
         .withColumnRenamed("event_date", "_day")
@@ -87,39 +97,27 @@ def visit_frequency(norm: DataFrame, period: str = "%F", corrected: bool = False
                           & (per_day["event_date"] == ranks["_day"]), "inner")
     out = joined.groupBy(text.frequency_band(F.col("visit_ordinal")).alias("visit_count"), *pnames).agg(
         F.sum("_au").alias("AU"), F.sum("_pv").alias("PAGE_VIEW"), F.sum("_s").alias("SESSIONS"),
-        F.sum("_e").alias("ENGAGED_SESSIONS"),
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        F.sum("_e").alias("ENGAGED_SESSIONS"), *span)
     return _labelled(out, pnames).orderBy("fromTIME", "visit_count")
 
 
 def _visit_frequency_corrected(norm: DataFrame, period: str) -> DataFrame:
-    rows = norm.select(
-        "local_us", "user_pseudo_id", "active_user", "event_date", "session_key", "engaged",
-        "page_view_hits", (F.col("event_name") == F.lit("session_start")).alias("_started"))
-    markers = credited_events(rows, ["user_pseudo_id", "active_user", "event_date"], phantom=False)
     pcols = periods.period_fields(period, F.col("local_us"))
     pnames = [f"_p{i}" for i in range(len(pcols))]
-    events = rows.select("user_pseudo_id", "event_date", *pcols, "local_us", "session_key",
-                         (F.col("active_user").isNotNull()).alias("_active"), "page_view_hits",
-                         "_started", F.lit(False).alias("_credited"))
-    credits = markers.select("user_pseudo_id", "event_date", *pcols, "local_us", "session_key",
-                             F.lit(False).alias("_active"), F.lit(0).cast("long").alias("page_view_hits"),
-                             F.lit(False).alias("_started"), F.lit(True).alias("_credited"))
     has_key = F.col("session_key").isNotNull()
-    # Pre-aggregate to (user, date, period, key) rows, attach the band by a
-    # join on (user, date), then collapse per (band, period, user, key): a
-    # session spanning two dates of one band still counts once.
-    per_date = events.unionByName(credits).groupBy("user_pseudo_id", "event_date", *pnames, "session_key").agg(
-        F.max("_active").alias("_active"), F.sum("page_view_hits").alias("_pv"),
-        F.max("_started").alias("_started"), F.max("_credited").alias("_credited"),
+    # (user, date, period, key) rows carry everything that follows, so the events themselves are grouped once.
+    per_date = norm.groupBy("user_pseudo_id", "event_date", *pcols, "session_key", F.col("active_user").isNotNull().alias("_active")).agg(
+        F.sum("page_view_hits").alias("_pv"), F.max(F.col("event_name") == F.lit("session_start")).alias("_started"),
+        F.min(F.when(is_engaged_keyed(), F.col("local_us"))).alias("_eng"),
         F.min("local_us").alias("_first"), F.max("local_us").alias("_last"))
-    pairs = rows.select("user_pseudo_id", "event_date").distinct()
-    ranks = day_ordinals(pairs, "user_pseudo_id").withColumnRenamed("user_pseudo_id", "_who") \
-        .withColumnRenamed("event_date", "_date")
-    joined = per_date.join(ranks, per_date["user_pseudo_id"].eqNullSafe(ranks["_who"])
-                           & (per_date["event_date"] == ranks["_date"]), "inner")
+    ranked = per_date.withColumn("visit_ordinal", F.dense_rank().over(Window.partitionBy("user_pseudo_id").orderBy("event_date")))
+    # Each session is credited where its earliest engaged event lies.
+    target = F.struct("_eng", "_active", "event_date")
+    first = F.min(F.when(F.col("_eng").isNotNull(), target)).over(Window.partitionBy("user_pseudo_id", "session_key"))
+    marked = ranked.withColumn("_credited", F.col("_eng").isNotNull() & (target == first)).where(F.col("event_date").isNotNull())
+    # A session spanning two dates of one band still counts once.
     band = text.frequency_band(F.col("visit_ordinal")).alias("visit_count")
-    per_key = joined.groupBy(band, *pnames, "user_pseudo_id", "session_key").agg(
+    per_key = marked.groupBy(band, *pnames, "user_pseudo_id", "session_key").agg(
         F.max("_active").alias("_active"), F.sum("_pv").alias("_pv"),
         F.max("_started").alias("_started"), F.max("_credited").alias("_credited"),
         F.min("_first").alias("_first"), F.max("_last").alias("_last"))

@@ -83,3 +83,13 @@ def test_reports_of_a_batch_do_not_shuffle_sessions(spark, report):
         assert rows.count()
     shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan)
     assert not [keys for keys in shuffled if "session_key" in keys or "user_pseudo_id" in keys]
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_visit_frequency_of_a_batch_shuffles_no_events(spark, corrected):
+    with jobs.normalized_once(spark, golden_events(spark), DEFAULT_SETTINGS) as events:
+        rows = build_report("visit_frequency", events, ReportArgs(**DAYS, corrected=corrected))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count()
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert shuffled and not [keys for keys in shuffled if "session_key" in keys or "user_pseudo_id" in keys]
