@@ -6,6 +6,7 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse import jobs
 from clickpulse.reports import HISTORICAL, LIVE, ReportArgs, build_report
@@ -93,3 +94,9 @@ def test_visit_frequency_of_a_batch_shuffles_no_events(spark, corrected):
         assert rows.count()
     shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan)
     assert shuffled and not [keys for keys in shuffled if "session_key" in keys or "user_pseudo_id" in keys]
+
+
+def test_a_batch_can_store_its_events_by_shard(spark):
+    with jobs.normalized_once(spark, golden_events(spark).orderBy(F.desc("shard_date")), DEFAULT_SETTINGS, by_shard=True) as events:
+        shards = [shard for (shard,) in events.select("shard_date").collect()]
+    assert len(set(shards)) > 1 and shards == sorted(shards)
