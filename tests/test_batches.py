@@ -100,3 +100,9 @@ def test_a_batch_can_store_its_events_by_shard(spark):
     with jobs.normalized_once(spark, golden_events(spark).orderBy(F.desc("shard_date")), DEFAULT_SETTINGS, by_shard=True) as events:
         shards = [shard for (shard,) in events.select("shard_date").collect()]
     assert len(set(shards)) > 1 and shards == sorted(shards)
+
+
+def test_a_batch_stores_pages_without_their_queries(spark):
+    rows = [("2024-05-01 02:00", "z", True, "page_view", "Opera", 7, 1, "1", "/a?from=mail")]
+    with jobs.normalized_once(spark, golden_events(spark, rows), DEFAULT_SETTINGS) as events:
+        assert [page for (pages,) in events.select("page_locations").collect() for page in pages] == ["/a"]
