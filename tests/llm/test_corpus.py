@@ -162,6 +162,20 @@ def test_indexes_equal_brute_force():
         assert all(a == b for a, b, again in zip(by_index, expected, repeated) if again)
 
 
+def test_suffix_array_orders_only_the_places_and_symbols_that_a_search_needs():
+    rng = np.random.default_rng(2)
+    for size, unit, window in [(n, u, w) for n in (60, 3000) for u in (1, 7, 40, n) for w in (3, 20, 50)]:
+        text = np.tile(rng.integers(1, 5, unit), size // unit + 1)[:size]
+        text[rng.integers(0, size, size // 50)] = 9
+        places, holders = np.flatnonzero(rng.random(size - window + 1) < 0.5), rng.integers(0, 99, size)
+        starts = [text[i : i + window].tolist() for i in suffix_array(text, places, window)]
+        assert starts == sorted(text[i : i + window].tolist() for i in places)
+        least = {}
+        for i in places:
+            least[text[i : i + window].tobytes()] = min(holders[i], least.get(text[i : i + window].tobytes(), 99))
+        assert least_holder(text, holders, window, places).tolist() == [least[text[i : i + window].tobytes()] for i in places]
+
+
 def test_personal_data_is_found_confirmed_and_masked(spark, nothing):
     # Made-up people and numbers; the card and account numbers are well-known test values.
     text = "é mail a.b@c.org, 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111 not 4111 1111 1111 1112, call +44 20 7946 0958; iban GB82WEST12345698765432"
